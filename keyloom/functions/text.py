@@ -48,7 +48,7 @@ def split_regex(text: Column | str, pattern: str, empties: str = "keep") -> Colu
         return F.split(text, pattern, -1)
     if empties == "drop_all":
         return F.array_remove(F.split(text, pattern, -1), "")
-    stripped = F.regexp_replace(text, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(text, f"(?:{pattern})+\\z", "")
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

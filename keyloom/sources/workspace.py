@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,3 +40,16 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder path under the shared root, unique per call."""
     return f"{shared_root(spark)}/keyloom/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh shared folder and read it back.
+
+    Cuts the lineage: later actions -- writing text copies, returning the rows --
+    read the stored table instead of recomputing the plan, and a lost executor
+    costs a re-read rather than a recomputation.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -34,7 +34,7 @@ def _norm(v, unordered_lists: bool):
             items = sorted(items, key=repr)
         return tuple(items)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, unordered_lists)) for k, x in v.items()))
+        return tuple(_norm(x, unordered_lists) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x, unordered_lists) for x in v)
     return v
