@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_EMPTY_INTS = F.array().cast("array<int>")
+
+def _empty_ints() -> Column:
+    return F.array().cast("array<int>")
 
 
 def _check_window(window: int) -> None:
@@ -35,7 +37,7 @@ def pair_structs(tokens: Column | str, window: int = 2, half_open: bool = False,
     def around(i: Column) -> Column:
         lo = F.greatest(i - window, F.lit(0))
         hi = F.least(i + window, n - 1) - (1 if half_open else 0)
-        js = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(_EMPTY_INTS)
+        js = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(_empty_ints())
 
         def fields(j: Column) -> list[Column]:
             return [F.get(tokens, i).alias("word"), F.get(tokens, j).alias("neighbor")]
@@ -47,7 +49,7 @@ def pair_structs(tokens: Column | str, window: int = 2, half_open: bool = False,
             )
         return F.transform(F.filter(js, lambda j: j != i), lambda j: F.struct(*fields(j)))
 
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(_EMPTY_INTS)
+    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(_empty_ints())
     return F.flatten(F.transform(idx, around))
 
 
