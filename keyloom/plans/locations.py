@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators import aggregates as agg
-from keyloom.operators import joins
+from keyloom.operators import joins, sketches
 from keyloom.operators.ordering import ranked_limit
 from keyloom.sources.tables import read_table
 
@@ -401,3 +401,11 @@ def min_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MIN_BY_KEY_SQL = "SELECT user_id, min(price) AS price FROM purchases GROUP BY user_id"
+
+
+def approx_locations_per_product(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimate of each product's distinct buyer locations (``UNKNOWN`` included)."""
+    purchases, buyers = _tables(spark, folder)
+    located = attach_locations(purchases.select("product_id", "user_id"), buyers.select("user_id", "location").distinct())
+    est = sketches.approx_distinct_by_key(located, "product_id", "location", rsd, "n_locations_est")
+    return est.withColumn("n_locations_est", F.greatest(F.col("n_locations_est"), F.lit(1)).cast("bigint"))

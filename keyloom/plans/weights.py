@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.operators import aggregates as agg
-from keyloom.operators import ordering
+from keyloom.operators import ordering, sketches
 from keyloom.sources.tables import read_table
 
 
@@ -82,3 +82,8 @@ SELECT CAST(row_number() OVER (ORDER BY weight DESC) AS INTEGER) AS rank, key, w
 FROM (SELECT weight, max(key) AS key FROM weights WHERE weight IS NOT NULL GROUP BY weight)
 ORDER BY rank LIMIT 12
 """
+
+
+def approx_heavy_weight_keys(spark: SparkSession, folder: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Keys in more than 1% of weight rows, with row counts within 0.1% of all rows, in one pass."""
+    return sketches.heavy_hitters(_weights(spark, folder), "key", support, error)
