@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.sources.workspace import materialize
+
 
 def approx_distinct_by_key(
     df: DataFrame, keys: str | Sequence[str], value: str, rsd: float = 0.02, name: str = "n_est"
@@ -76,7 +78,9 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float =
     if not 0 < error < support / 4 < 1:
         raise ValueError("need 0 < error < support / 4 < 1")
     k = math.ceil(1 / error)
-    summaries = misra_gries_summaries(df, key, k)
+    # The summaries are small (at most k + 1 rows per task); storing them once
+    # keeps the scan of the data to a single pass for the steps below.
+    summaries = materialize(misra_gries_summaries(df, key, k), "misra-gries")
     total_rows = summaries.agg(F.sum("rows")).first()[0] or 0
     merged = (
         summaries.where(F.col("rows") == 0)
