@@ -4,18 +4,29 @@ Join strategy is left to Catalyst and adaptive query execution: a side whose
 measured size is under ``spark.sql.autoBroadcastJoinThreshold`` is broadcast at
 runtime, otherwise both sides are shuffled on the key and AQE splits skewed
 partitions (``spark.sql.adaptive.skewJoin.enabled``). Nothing here broadcasts a
-side on faith. Null keys never match; a full outer join routes them around the
-shuffle so that a large share of null keys cannot pile up in one task.
+side on faith.
+
+Null keys never match, but in an outer join Spark still shuffles them -- all to
+the one partition that null hashes to. The outer joins here therefore join on
+``(key, salt)``, where the salt is 0 for a non-null key and a hash of the row
+for a null key: equal keys still meet, a null key still matches nothing, and
+null-key rows spread evenly over the partitions, in a single scan of each side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _salted(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Add column ``name``: 0 for a non-null key, a hash of the row's columns for a null key."""
+    salt = F.when(F.col(key).isNull(), F.xxhash64(*[F.col(c) for c in df.columns])).otherwise(F.lit(0).cast("bigint"))
+    return df.withColumn(name, salt)
+
+
 def project_columns(df: DataFrame, mapping: Sequence[tuple[str, str]] | Mapping[str, str]) -> DataFrame:
     """Pick, reorder, repeat and rename columns: ``[(source, alias), ...]``."""
     items = mapping.items() if isinstance(mapping, Mapping) else mapping
@@ -37,10 +48,11 @@ def left_join_default(
     Output: the fact columns, then the value columns in ``defaults`` order.
     """
     values = list(defaults)
-    right = dim.select(F.col(on).alias("__key"), *values)
-    joined = facts.join(right, facts[on] == right["__key"], "left")
+    left = _salted(facts, on, "__salt")
+    right = _salted(dim.select(F.col(on).alias("__key"), *values), "__key", "__rsalt")
+    joined = left.join(right, [left[on] == right["__key"], left["__salt"] == right["__rsalt"]], "left")
     return joined.select(
-        *[facts[c] for c in facts.columns],
+        *[left[c] for c in facts.columns],
         *[F.coalesce(right[v], F.lit(d)).alias(v) for v, d in defaults.items()],
     )
 
@@ -87,22 +99,17 @@ def inner_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
 def full_outer_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Full outer equi-join keeping both key columns; nulls never match.
 
-    Rows whose key is null cannot match anything, so they bypass the shuffle and
-    are appended with the other side's columns null. Column names of the two
-    sides must not collide.
+    Rows whose key is null match nothing and appear once with the other side's
+    columns null; they are salted so that they spread over the partitions.
+    Column names of the two sides must not collide.
     """
     clash = set(left.columns) & set(right.columns)
     if clash:
         raise ValueError(f"rename colliding columns first: {sorted(clash)}")
-    left_null = left.where(F.col(left_on).isNull())
-    right_null = right.where(F.col(right_on).isNull())
-    keyed = left.where(F.col(left_on).isNotNull()).join(
-        right.where(F.col(right_on).isNotNull()), F.col(left_on) == F.col(right_on), "full"
-    )
-    out_cols = [*left.columns, *right.columns]
-    pad_right = left_null.select(*left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns])
-    pad_left = right_null.select(*[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in left.columns], *right.columns)
-    return keyed.select(*out_cols).unionByName(pad_right).unionByName(pad_left)
+    lk = _salted(left, left_on, "__salt")
+    rk = _salted(right, right_on, "__rsalt")
+    joined = lk.join(rk, [lk[left_on] == rk[right_on], lk["__salt"] == rk["__rsalt"]], "full")
+    return joined.select(*[lk[c] for c in left.columns], *[rk[c] for c in right.columns])
 
 
 def coalesce_join_key(df: DataFrame, left: str, right: str, name: str = "user") -> DataFrame:

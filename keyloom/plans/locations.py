@@ -83,21 +83,16 @@ def cheapest_price_per_user(buyers: DataFrame, purchases: DataFrame) -> DataFram
     """Minimum price per buyers-side user id after a full match of buyers and purchases.
 
     Equivalent to ``min(price)`` over a full outer join grouped by the buyers'
-    user id, but computed without materializing the join: purchases are first
-    reduced to one minimum per user id (map-side partial aggregation), then
-    matched to the distinct buyer ids. Purchases of unknown or null users pool
-    into one row with a null user id, present only when such purchases exist.
+    user id, but neither side is joined whole: purchases are first reduced to
+    one minimum per user id and buyers to their distinct ids (both combine on
+    the map side), so the full join matches at most one row per id on each
+    side. Purchases of unknown or null users land on the null buyers-side id
+    and pool into one row, present only when such purchases exist.
     """
-    mins = purchases.groupBy("user_id").agg(F.min("price").alias("price"))
+    mins = purchases.groupBy(F.col("user_id").alias("__p_user")).agg(F.min("price").alias("price"))
     ids = buyers.select("user_id").distinct()
-    matched = ids.join(mins, "user_id", "left").select("user_id", "price")
-    orphans = (
-        mins.join(ids, mins["user_id"] == ids["user_id"], "left_anti")
-        .select(F.lit(None).cast("string").alias("user_id"), "price")
-        .groupBy("user_id")
-        .agg(F.min("price").alias("price"))
-    )
-    return matched.unionByName(orphans)
+    matched = ids.join(mins, ids["user_id"] == mins["__p_user"], "full")
+    return matched.groupBy("user_id").agg(F.min("price").alias("price"))
 
 
 def unmatched(buyers: DataFrame, purchases: DataFrame) -> DataFrame:
