@@ -96,20 +96,44 @@ def inner_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     return joined.select(*[left[c] for c in left.columns], *[r[c] for c in rest])
 
 
-def full_outer_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
+def full_outer_join(
+    left: DataFrame, right: DataFrame, left_on: str, right_on: str, split: str | None = None
+) -> DataFrame:
     """Full outer equi-join keeping both key columns; nulls never match.
 
     Rows whose key is null match nothing and appear once with the other side's
     columns null; they are salted so that they spread over the partitions.
     Column names of the two sides must not collide.
+
+    Spark cannot split a skewed partition of a full outer join. With ``split``
+    naming the large, skewed side (``"left"`` or ``"right"``), the join is
+    computed as that side left-joined to the other -- a join whose hot keys
+    adaptive execution splits -- plus the other side's rows whose key the large
+    side never carries, found by an anti join against the large side's
+    distinct keys (deduplicated on the map side). The large side's key column
+    is then scanned a second time, alone.
     """
     clash = set(left.columns) & set(right.columns)
     if clash:
         raise ValueError(f"rename colliding columns first: {sorted(clash)}")
-    lk = _salted(left, left_on, "__salt")
-    rk = _salted(right, right_on, "__rsalt")
-    joined = lk.join(rk, [lk[left_on] == rk[right_on], lk["__salt"] == rk["__rsalt"]], "full")
-    return joined.select(*[lk[c] for c in left.columns], *[rk[c] for c in right.columns])
+    if split not in (None, "left", "right"):
+        raise ValueError(f"split must be None, 'left' or 'right', got {split!r}")
+    out = [*left.columns, *right.columns]
+    if split is None:
+        lk = _salted(left, left_on, "__salt")
+        rk = _salted(right, right_on, "__rsalt")
+        joined = lk.join(rk, [lk[left_on] == rk[right_on], lk["__salt"] == rk["__rsalt"]], "full")
+        return joined.select(*[lk[c] for c in left.columns], *[rk[c] for c in right.columns])
+
+    big, big_on, small, small_on = (left, left_on, right, right_on) if split == "left" else (right, right_on, left, left_on)
+    bk = _salted(big, big_on, "__salt")
+    sk = _salted(small, small_on, "__rsalt")
+    preserved = bk.join(sk, [bk[big_on] == sk[small_on], bk["__salt"] == sk["__rsalt"]], "left")
+    preserved = preserved.select(*[bk[c] for c in big.columns], *[sk[c] for c in small.columns])
+    carried = big.select(F.col(big_on).alias("__k")).where(F.col("__k").isNotNull()).distinct()
+    lonely = small.join(carried, small[small_on] == carried["__k"], "left_anti")
+    lonely = lonely.select(*small.columns, *[F.lit(None).cast(big.schema[c].dataType).alias(c) for c in big.columns])
+    return preserved.select(*out).unionByName(lonely.select(*out))
 
 
 def coalesce_join_key(df: DataFrame, left: str, right: str, name: str = "user") -> DataFrame:

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.text import tokenize
+
 
 def _empty_ints() -> Column:
     return F.array().cast("array<int>")
@@ -60,6 +62,29 @@ def neighbor_pairs(
     return df.select(*keep, F.inline(pair_structs(tokens, window, half_open, positions=True)))
 
 
+def neighbor_pairs_half_open(df: DataFrame, tokens: str, window: int = 2, keep: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`neighbor_pairs` over the half-open frame (right edge excluded)."""
+    return neighbor_pairs(df, tokens, window, half_open=True, keep=keep)
+
+
+def lines_of(df: DataFrame, text: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per line of a multi-line ``text``: ``keep`` columns, ``line_no`` (from 0), ``line``.
+
+    Lines end at a line feed; pairs never cross a line, so documents are split
+    into lines before tokenizing.
+    """
+    return df.select(*keep, F.posexplode(F.split(F.col(text), "\n", -1)).alias("line_no", "line"))
+
+
+def tokenize_lines(df: DataFrame, text: str, mode: str = "whitespace", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Split multi-line ``text`` into lines and each line into tokens: ``keep``, ``line_no``, ``tokens``.
+
+    ``mode`` is ``whitespace`` (raw tokens) or ``space`` (space-only, empties dropped).
+    """
+    lines = lines_of(df, text, keep)
+    return lines.select(*keep, "line_no", tokenize("line", mode).alias("tokens"))
+
+
 def word_pairs(df: DataFrame, tokens: str, window: int = 2, half_open: bool = False) -> DataFrame:
     """One ``(word, neighbor)`` row per pair occurrence, positions dropped."""
     return df.select(F.inline(pair_structs(tokens, window, half_open)))

@@ -185,7 +185,7 @@ def _renamed_purchases(purchases: DataFrame) -> DataFrame:
 def full_outer_join(spark: SparkSession, folder: str) -> DataFrame:
     """Buyers fully matched with purchases on user id, unmatched rows of both sides kept."""
     purchases, buyers = _tables(spark, folder)
-    return joins.full_outer_join(buyers, _renamed_purchases(purchases), "user_id", "purchase_user_id")
+    return joins.full_outer_join(buyers, _renamed_purchases(purchases), "user_id", "purchase_user_id", split="right")
 
 
 FULL_OUTER_JOIN_SQL = """
@@ -198,7 +198,9 @@ FROM buyers b FULL OUTER JOIN purchases p ON b.user_id = p.user_id
 def full_join_with_user(spark: SparkSession, folder: str) -> DataFrame:
     """The full match of buyers and purchases plus one combined ``user`` column."""
     purchases, buyers = _tables(spark, folder)
-    full = joins.full_outer_join(buyers.select("user_id", "location"), _renamed_purchases(purchases), "user_id", "purchase_user_id")
+    full = joins.full_outer_join(
+        buyers.select("user_id", "location"), _renamed_purchases(purchases), "user_id", "purchase_user_id", split="right"
+    )
     return joins.coalesce_join_key(full, "user_id", "purchase_user_id", "user")
 
 

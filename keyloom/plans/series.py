@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from keyloom.operators import series
 from keyloom.sources.tables import read_table
 from keyloom.sources.text import sink_tuple_text
-from keyloom.sources.workspace import new_folder
+from keyloom.sources.workspace import materialize, new_folder
 
 
 def series_last_value_by_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each name's points ordered by time, the last-arrived value winning at a repeated time.
 
-    The series are materialized once (checkpoint), written as ``(name,{time=value, ...})``
+    The series are materialized once in the shared folder, written as ``(name,{time=value, ...})``
     text lines, and returned.
     """
     points = read_table(spark, folder, "series_points")
-    result = series.last_value_series(points, "name", "time", "value", "seq").checkpoint()
+    result = materialize(series.sorted_series_by_key(points, "name", "time", "value", "seq"), "series_last_value_by_time")
     sink_tuple_text(result, "name", "series", new_folder(spark, "series_last_value_by_time"))
     return result
 

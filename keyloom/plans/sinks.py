@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyloom.operators import aggregates as agg
 from keyloom.plans import locations
-from keyloom.sources import sequence
+from keyloom.sources import columnar, sequence
 from keyloom.sources.tables import read_table
 from keyloom.sources import text as text_io
 from keyloom.sources.workspace import new_folder
@@ -49,8 +49,8 @@ def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Cheapest price per user saved as Parquet and read back unchanged."""
     result = locations.min_price_per_user(spark, folder)
     out = new_folder(spark, "min_price_per_user")
-    result.write.parquet(out)
-    return spark.read.schema(result.schema).parquet(out)
+    columnar.sink_parquet(result, out)
+    return columnar.scan_parquet(spark, out, "user_id string, price double")
 
 
 SINK_PARQUET_SQL = locations.MIN_PRICE_PER_USER_SQL

@@ -15,7 +15,7 @@ from keyloom.operators import aggregates as agg
 from keyloom.operators.ordering import secondary_sort
 from keyloom.sources.tables import read_table
 from keyloom.sources.text import sink_delimited_text
-from keyloom.sources.workspace import new_folder
+from keyloom.sources.workspace import materialize, new_folder
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,9 +60,9 @@ SELECT station, year, month, day, temperature, year || month AS year_month FROM
 def monthly_sorted_temperatures(spark: SparkSession, folder: str) -> DataFrame:
     """Secondary-sort job: each month's temperatures ascending, written as ``key<TAB>list`` lines.
 
-    The result is materialized once (checkpoint), written as text, and returned.
+    The result is materialized once in the shared folder, written as text, and returned.
     """
-    result = sorted_temperatures(_readings(spark, folder)).checkpoint()
+    result = materialize(sorted_temperatures(_readings(spark, folder)), "monthly_sorted_temperatures")
     sink_delimited_text(result, new_folder(spark, "monthly_sorted_temperatures"))
     return result
 

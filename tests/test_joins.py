@@ -104,3 +104,20 @@ def test_share_of_group(spark):
 def test_sql_over_views_composes(spark):
     out = joins.sql_over_views(spark, "SELECT user_id, count(*) AS n FROM tx GROUP BY user_id", tx=purchases(spark))
     assert dict(out.where(F.col("n") > 2).collect()) == {"u1": 4}
+
+
+@pytest.mark.parametrize("split", [None, "left", "right"])
+def test_full_outer_join_split_forms_agree(spark, split):
+    # Made-up rows: null keys on both sides, a hot key, repeated rows, keys on one side only.
+    left = spark.createDataFrame(
+        [("k1", 1), ("k1", 1), ("k2", 2), (None, 3), (None, 3), ("only_l", 4)], "lk string, lv int"
+    )
+    right = spark.createDataFrame(
+        [("k1", "a")] * 5 + [("k2", "b"), (None, "c"), ("only_r", "d"), ("only_r", "d")], "rk string, rv string"
+    )
+    got = Counter(tuple(r) for r in joins.full_outer_join(left, right, "lk", "rk", split=split).collect())
+    expected = Counter(
+        [("k1", 1, "k1", "a")] * 10 + [("k2", 2, "k2", "b"), (None, 3, None, None), (None, 3, None, None),
+         ("only_l", 4, None, None), (None, None, None, "c"), (None, None, "only_r", "d"), (None, None, "only_r", "d")]
+    )
+    assert got == expected

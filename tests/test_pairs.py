@@ -82,3 +82,20 @@ def test_top_neighbors(spark):
     freq = pairs.relative_frequency(counts(spark))
     got = [(r.word, r.rank, r.neighbor) for r in words.top_neighbors(freq, 1).orderBy("word").collect()]
     assert got == [("a", 1, "b"), ("b", 1, "a"), ("c", 1, "a")]
+
+
+def test_tokenize_multi_line_documents(spark):
+    docs = spark.createDataFrame([(1, "a b\n\nc  d"), (2, "")], "doc_id long, text string")
+    got = sorted((r.doc_id, r.line_no, tuple(r.tokens)) for r in pairs.tokenize_lines(docs, "text", keep=("doc_id",)).collect())
+    assert got == [(1, 0, ("a", "b")), (1, 1, ("",)), (1, 2, ("c", "", "d")), (2, 0, ("",))]
+    spaced = sorted((r.line_no, tuple(r.tokens)) for r in pairs.tokenize_lines(docs, "text", "space").where("doc_id = 1").collect())
+    assert spaced == [(0, ("a", "b")), (1, ()), (2, ("c", "d"))]
+
+
+def test_half_open_pairs_never_reach_last_token(spark):
+    df = lines(spark, ["a b c d e"]).withColumn("tokens", whitespace_tokens("text"))
+    rows = pairs.neighbor_pairs_half_open(df, "tokens").collect()
+    assert all(r.neighbor_pos != 4 for r in rows)
+    assert sorted((r.pos, r.neighbor_pos) for r in rows) == [
+        (0, 1), (1, 0), (1, 2), (2, 0), (2, 1), (2, 3), (3, 1), (3, 2), (4, 2), (4, 3)
+    ]
