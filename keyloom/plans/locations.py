@@ -13,7 +13,7 @@ state the same results in plain SQL over tables named ``purchases`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.operators import aggregates as agg
@@ -406,3 +406,39 @@ def approx_locations_per_product(spark: SparkSession, folder: str, rsd: float =
     located = attach_locations(purchases.select("product_id", "user_id"), buyers.select("user_id", "location").distinct())
     est = sketches.approx_distinct_by_key(located, "product_id", "location", rsd, "n_locations_est")
     return est.withColumn("n_locations_est", F.greatest(F.col("n_locations_est"), F.lit(1)).cast("bigint"))
+
+
+def top_products_per_location(purchases: DataFrame, buyers: DataFrame, k: int = 3) -> DataFrame:
+    """Per buyer location (latest buyer row, ``UNKNOWN`` default): the ``k`` products with the most units.
+
+    Units are summed per ``(location, product)`` first (map-side partial sums);
+    a rank filter over ``row_number`` lets Spark keep only the best ``k`` per
+    location inside each task before the final shuffle, so a location holding
+    most purchases is reduced early. Ties go to the smaller product id.
+    """
+    if not isinstance(k, int) or k < 1:
+        raise ValueError(f"k must be a positive integer, got {k!r}")
+    located = attach_latest_location(purchases.select("product_id", "user_id", "quantity"), buyers)
+    units = located.groupBy("location", "product_id").agg(F.sum(F.col("quantity").cast("bigint")).alias("units"))
+    units = units.where(F.col("units").isNotNull())
+    w = Window.partitionBy("location").orderBy(F.col("units").desc(), F.col("product_id").asc())
+    ranked = units.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("location", "rank", "product_id", "units")
+
+
+def top_products_by_location(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The three products with the most units bought in each buyer location."""
+    purchases, buyers = _tables(spark, folder)
+    return top_products_per_location(purchases, buyers, k)
+
+
+TOP_PRODUCTS_BY_LOCATION_SQL = f"""
+WITH {LATEST_BUYER_CTE},
+units AS (
+  SELECT coalesce(l.location, 'UNKNOWN') AS location, p.product_id, CAST(sum(p.quantity) AS BIGINT) AS units
+  FROM purchases p LEFT JOIN latest l ON p.user_id = l.user_id
+  GROUP BY 1, 2 HAVING sum(p.quantity) IS NOT NULL)
+SELECT location, CAST(rank AS INTEGER) AS rank, product_id, units FROM (
+  SELECT *, row_number() OVER (PARTITION BY location ORDER BY units DESC, product_id) AS rank FROM units)
+WHERE rank <= 3
+"""

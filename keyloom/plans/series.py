@@ -7,6 +7,7 @@ number ``seq``; a name often has several points at one time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyloom.operators import series
 from keyloom.sources.tables import read_table
@@ -45,3 +46,26 @@ SELECT name, list({'time': time, 'value': value} ORDER BY time) AS series
 FROM (SELECT name, time, CAST(sum(value) AS BIGINT) AS value FROM series_points GROUP BY name, time)
 GROUP BY name
 """
+
+
+def series_moving_average(spark: SparkSession, folder: str, period: int = 3, chunk_width: int = 100) -> DataFrame:
+    """Moving average of each named series over its last ``period`` points in time order.
+
+    Points are first reduced to one per ``(name, time)``, the last-arrived value
+    winning; the window then runs per ``(name, time chunk of chunk_width)``
+    so that a long series spreads over many tasks.
+    """
+    if not isinstance(period, int) or period < 1:
+        raise ValueError(f"period must be a positive integer, got {period!r}")
+    points = read_table(spark, folder, "series_points")
+    latest = points.groupBy("name", "time").agg(F.max_by("value", "seq").alias("value"))
+    chunk = F.floor(F.col("time") / F.lit(chunk_width))
+    averaged = series.moving_average(latest, "name", ["time"], "value", period, chunk=chunk)
+    return averaged.select("name", "time", "value", "moving_avg")
+
+
+SERIES_MOVING_AVERAGE_SQL = """
+SELECT name, time, value,
+       avg(value) OVER (PARTITION BY name ORDER BY time ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg
+FROM (SELECT name, time, arg_max(value, seq) AS value FROM series_points GROUP BY name, time)
+"""
