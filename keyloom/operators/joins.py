@@ -159,9 +159,11 @@ def share_of_group(df: DataFrame, keys: Sequence[str], value: str, total: str =
     share is null when the value or total is null or the total is zero.
     """
     keys = list(keys)
-    totals = df.groupBy(*keys).agg(F.sum(value).alias(total))
-    joined = df.join(totals, keys, "left")
-    return joined.withColumn(share, F.try_divide(F.col(value).cast("double"), F.col(total).cast("double")))
+    totals = df.groupBy(*[F.col(k).alias(f"__g_{k}") for k in keys]).agg(F.sum(value).alias(total))
+    # Null-safe so that rows with a null key form one group, as in a window.
+    joined = df.join(totals, [df[k].eqNullSafe(totals[f"__g_{k}"]) for k in keys], "left")
+    shared = F.try_divide(F.col(value).cast("double"), F.col(total).cast("double"))
+    return joined.select(*[df[c] for c in df.columns], total, shared.alias(share))
 
 
 def union_tagged(tagged: Mapping[str, DataFrame], key: str = "key", value: str = "value") -> DataFrame:

@@ -95,10 +95,12 @@ def test_full_outer_join_rejects_colliding_columns(spark):
 
 def test_share_of_group(spark):
     df = spark.createDataFrame(
-        [("a", "p", 1), ("b", "p", 3), ("c", "q", None), ("d", "r", 2), ("e", "r", -2)], "id string, k string, v int"
+        [("a", "p", 1), ("b", "p", 3), ("c", "q", None), ("d", "r", 2), ("e", "r", -2), ("f", None, 1), ("g", None, 1)],
+        "id string, k string, v int",
     )
     got = {r.id: (r.total, r.share) for r in joins.share_of_group(df, ["k"], "v").collect()}
-    assert got == {"a": (4, 0.25), "b": (4, 0.75), "c": (None, None), "d": (0, None), "e": (0, None)}
+    assert got == {"a": (4, 0.25), "b": (4, 0.75), "c": (None, None), "d": (0, None), "e": (0, None),
+                   "f": (2, 0.5), "g": (2, 0.5)}
 
 
 def test_sql_over_views_composes(spark):
