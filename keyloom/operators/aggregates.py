@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,18 +33,36 @@ def min_by_key(df: DataFrame, keys: str | Sequence[str], value: str, name: str |
     return df.groupBy(*_keys(keys)).agg(F.min(value).alias(name or value))
 
 
-def group_values(df: DataFrame, keys: str | Sequence[str], value: str, name: str = "values") -> DataFrame:
-    """Each key's non-null values as one list, duplicates kept, in no set order.
+def _counted_lists(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per key, ``__vn``: its distinct non-null values with their row counts, sorted by value.
 
-    Keys whose values are all null are left out.
+    Counting ``(key, value)`` first spreads a hot key over many tasks by the
+    value's hash and collapses repeats on the map side; the final step per key
+    receives each distinct value once.
     """
     return (
         df.where(F.col(value).isNotNull())
-        .groupBy(*_keys(keys))
-        .agg(F.collect_list(value).alias(name))
+        .groupBy(*keys, value)
+        .agg(F.count(F.lit(1)).cast("int").alias("__n"))
+        .groupBy(*keys)
+        .agg(F.array_sort(F.collect_list(F.struct(F.col(value).alias("v"), F.col("__n").alias("n")))).alias("__vn"))
     )
 
 
+def _expand(vn: Column) -> Column:
+    """The values of a counted list, each repeated by its count, in list order."""
+    return F.flatten(F.transform(vn, lambda x: F.array_repeat(x["v"], x["n"])))
+
+
+def group_values(df: DataFrame, keys: str | Sequence[str], value: str, name: str = "values") -> DataFrame:
+    """Each key's non-null values as one list, duplicates kept, in no set order.
+
+    Keys whose values are all null are left out.
+    """
+    keys = _keys(keys)
+    return _counted_lists(df, keys, value).select(*keys, _expand(F.col("__vn")).alias(name))
+
+
 def distinct_pairs(df: DataFrame, keys: str | Sequence[str], value: str) -> DataFrame:
     """Distinct ``(keys, value)`` rows, null values kept as a value of their own."""
     return df.select(*_keys(keys), value).distinct()
@@ -65,39 +83,18 @@ def distinct_set_by_key(
     return sets.withColumn(size, F.size(name).cast("bigint"))
 
 
-def join_sorted_numbers(values, sep: str = ","):
-    """Text of an ascending-sorted numeric array: plain decimals joined by ``sep``."""
-    return F.array_join(F.transform(F.array_sort(values), lambda v: v.cast("string")), sep)
-
-
 def sorted_values_by_key(
     df: DataFrame, keys: str | Sequence[str], value: str, name: str = "values", sep: str = ","
 ) -> DataFrame:
-    """Each key's non-null values in ascending numeric order, duplicates kept, joined by ``sep``."""
-    keys = _keys(keys)
-    lists = group_values(df, keys, value, "__values")
-    return lists.select(*keys, join_sorted_numbers(F.col("__values"), sep).alias(name))
-
+    """Each key's non-null values in ascending numeric order, duplicates kept, joined by ``sep``.
 
-def sorted_counted_values_by_key(
-    df: DataFrame, keys: str | Sequence[str], value: str, name: str = "values", sep: str = ","
-) -> DataFrame:
-    """Like :func:`sorted_values_by_key`, for values drawn from a small domain.
-
-    Rows are first counted per ``(key, value)``, which collapses repeats on the
-    map side, and only the distinct values with their counts are shuffled and
-    sorted; the text is expanded from them at the end.
+    Values are counted per ``(key, value)`` before the shuffle (see
+    :func:`_counted_lists`), so only distinct values travel and are sorted; the
+    text is expanded from them at the end.
     """
     keys = _keys(keys)
-    counted = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).cast("int").alias("__n"))
-        .groupBy(*keys)
-        .agg(F.array_sort(F.collect_list(F.struct(F.col(value).alias("v"), F.col("__n").alias("n")))).alias("__vn"))
-    )
-    expanded = F.flatten(F.transform(F.col("__vn"), lambda x: F.array_repeat(x["v"].cast("string"), x["n"])))
-    return counted.select(*keys, F.array_join(expanded, sep).alias(name))
+    expanded = _expand(F.transform(F.col("__vn"), lambda x: F.struct(x["v"].cast("string").alias("v"), x["n"].alias("n"))))
+    return _counted_lists(df, keys, value).select(*keys, F.array_join(expanded, sep).alias(name))
 
 
 def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -30,11 +30,11 @@ def with_year_month(readings: DataFrame, sep: str = "") -> DataFrame:
 def sorted_temperatures(readings: DataFrame) -> DataFrame:
     """Per year-month key: all its temperatures ascending, as comma-separated text.
 
-    Temperatures come from a small domain, so rows are counted per
-    ``(key, temperature)`` first and only the distinct values are shuffled.
+    Temperatures come from a small domain; rows are counted per
+    ``(key, temperature)`` first, so only the distinct values are shuffled.
     """
     keyed = with_year_month(readings).select("year_month", "temperature")
-    return agg.sorted_counted_values_by_key(keyed, "year_month", "temperature", "temperatures")
+    return agg.sorted_values_by_key(keyed, "year_month", "temperature", "temperatures")
 
 
 def temperature_extremes(readings: DataFrame) -> DataFrame:

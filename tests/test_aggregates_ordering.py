@@ -54,8 +54,6 @@ def test_lists_and_sets(spark):
     assert lists == {"a": Counter([5, 4, 5]), "b": Counter([9]), "c": Counter([7, -10]), "d": Counter([1])}
     text = dict(agg.sorted_values_by_key(w, "key", "weight").collect())
     assert text == {"a": "4,5,5", "b": "9", "c": "-10,7", "d": "1"}
-    counted = dict(agg.sorted_counted_values_by_key(w, "key", "weight").collect())
-    assert counted == text
 
 
 def test_numeric_not_text_order(spark):
