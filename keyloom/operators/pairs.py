@@ -1,8 +1,8 @@
 """Word pairs within a window on one line, their counts and relative frequencies.
 
-A line's tokens are expanded into ``(word, neighbor)`` pairs by array
-expressions evaluated inside each task -- nothing is shuffled until the pairs
-are counted, and counting combines on the map side, so a very frequent word or
+A line's tokens are expanded into ``(word, neighbor)`` pairs by generators
+evaluated inside each task -- nothing is shuffled until the pairs are counted,
+and counting combines on the map side, so a very frequent word or
 pair is collapsed inside each task before the shuffle. Totals per word are
 summed from the pair counts, so ``total(word) = sum of n(word, *)`` holds
 exactly.
@@ -15,51 +15,48 @@ right, so a line's last token is never a neighbour.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import tokenize
 
 
-def _empty_ints() -> Column:
-    return F.array().cast("array<int>")
-
-
 def _check_window(window: int) -> None:
     if not isinstance(window, int) or window < 1:
         raise ValueError(f"window must be a positive integer, got {window!r}")
 
 
-def pair_structs(tokens: Column | str, window: int = 2, half_open: bool = False, positions: bool = False) -> Column:
-    """Array of ``struct(word, neighbor)`` (plus ``pos``, ``neighbor_pos``) for one token list."""
-    _check_window(window)
-    tokens = F.col(tokens) if isinstance(tokens, str) else tokens
-    n = F.size(tokens)
-
-    def around(i: Column) -> Column:
-        lo = F.greatest(i - window, F.lit(0))
-        hi = F.least(i + window, n - 1) - (1 if half_open else 0)
-        js = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(_empty_ints())
-
-        def fields(j: Column) -> list[Column]:
-            return [F.get(tokens, i).alias("word"), F.get(tokens, j).alias("neighbor")]
-
-        if positions:
-            return F.transform(
-                F.filter(js, lambda j: j != i),
-                lambda j: F.struct(i.alias("pos"), j.alias("neighbor_pos"), *fields(j)),
-            )
-        return F.transform(F.filter(js, lambda j: j != i), lambda j: F.struct(*fields(j)))
+def _pairs(
+    df: DataFrame, tokens: str, window: int, half_open: bool, keep: tuple[str, ...], positions: bool
+) -> DataFrame:
+    """Expand each token list into one row per (position, neighbour position) pair.
 
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(_empty_ints())
-    return F.flatten(F.transform(idx, around))
+    Every token is exploded with its position, then crossed with the literal
+    offsets ``-w..-1, 1..w``; offsets that leave the frame are filtered out.
+    Generators, arithmetic and element access all compile into whole-stage
+    code. ``posexplode_outer`` (rather than ``posexplode``) keeps Catalyst from
+    inferring a non-empty-list filter and re-evaluating the tokenizer below it.
+    """
+    _check_window(window)
+    tok = F.col(tokens)
+    exploded = df.select(*keep, tok, F.posexplode_outer(tok).alias("pos", "word")).where(F.col("pos").isNotNull())
+    offsets = F.array(*[F.lit(d) for d in range(-window, window + 1) if d != 0])
+    crossed = exploded.select(*keep, tok, "pos", "word", F.explode(offsets).alias("__offset"))
+    j = F.col("pos") + F.col("__offset")
+    upper = F.least(F.col("pos") + window, F.size(tok) - 1)
+    in_frame = (j >= 0) & ((j < upper) if half_open else (j <= upper))
+    kept = crossed.where(in_frame)
+    neighbor = F.get(tok, j).alias("neighbor")
+    if positions:
+        return kept.select(*keep, "pos", j.cast("int").alias("neighbor_pos"), "word", neighbor)
+    return kept.select("word", neighbor)
 
 
 def neighbor_pairs(
     df: DataFrame, tokens: str, window: int = 2, half_open: bool = False, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per ordered position pair on each line: ``keep`` columns, pos, neighbor_pos, word, neighbor."""
-    return df.select(*keep, F.inline(pair_structs(tokens, window, half_open, positions=True)))
+    return _pairs(df, tokens, window, half_open, keep, positions=True)
 
 
 def neighbor_pairs_half_open(df: DataFrame, tokens: str, window: int = 2, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -87,7 +84,7 @@ def tokenize_lines(df: DataFrame, text: str, mode: str = "whitespace", keep: tup
 
 def word_pairs(df: DataFrame, tokens: str, window: int = 2, half_open: bool = False) -> DataFrame:
     """One ``(word, neighbor)`` row per pair occurrence, positions dropped."""
-    return df.select(F.inline(pair_structs(tokens, window, half_open)))
+    return _pairs(df, tokens, window, half_open, (), positions=False)
 
 
 def pair_counts(pairs: DataFrame) -> DataFrame:
