@@ -97,13 +97,18 @@ def quarantined(checked: DataFrame, keep: Sequence[str] = LINE_COLUMNS) -> DataF
     return checked.where(F.col("reason").isNotNull()).select(*keep, "reason")
 
 
-def write_landing(checked: DataFrame, layout: Layout, path: str, mode: str = "errorifexists") -> None:
-    """Write valid rows and quarantined lines in one pass, partitioned by ``outcome``."""
+def landing_rows(checked: DataFrame, layout: Layout) -> DataFrame:
+    """Rows of a landing folder: typed fields for valid lines, line text and reason for
+    quarantined ones, and the ``outcome`` partition column."""
     outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
     line = F.when(F.col("reason").isNotNull(), F.col("line"))
     typed = [F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in layout.names]
-    rows = checked.select("file_name", "line_no", *typed, line.alias("line"), "reason", outcome.alias("outcome"))
-    rows.write.mode(mode).partitionBy("outcome").parquet(path)
+    return checked.select("file_name", "line_no", *typed, line.alias("line"), "reason", outcome.alias("outcome"))
+
+
+def write_landing(checked: DataFrame, layout: Layout, path: str, mode: str = "errorifexists") -> None:
+    """Write valid rows and quarantined lines in one pass, partitioned by ``outcome``."""
+    landing_rows(checked, layout).write.mode(mode).partitionBy("outcome").parquet(path)
 
 
 def _landing_schema(layout: Layout) -> str:

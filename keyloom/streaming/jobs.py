@@ -105,11 +105,7 @@ def start_file_ingest(
     across restarts.
     """
     layout = landing.LAYOUTS[kind]
-    checked = landing.check_lines(file_lines(files), layout)
-    outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
-    typed = [F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in layout.names]
-    line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
-    rows = checked.select("file_name", "line_no", *typed, line, "reason", outcome.alias("outcome"))
+    rows = landing.landing_rows(landing.check_lines(file_lines(files), layout), layout)
     writer = (
         rows.writeStream.format("parquet")
         .option("path", path)
