@@ -9,8 +9,9 @@ side on faith.
 Null keys never match, but in an outer join Spark still shuffles them -- all to
 the one partition that null hashes to. The outer joins here therefore join on
 ``(key, salt)``, where the salt is 0 for a non-null key and a hash of the row
-for a null key: equal keys still meet, a null key still matches nothing, and
-null-key rows spread evenly over the partitions, in a single scan of each side.
+(and its input partition) for a null key: equal keys still meet, a null key
+still matches nothing, and null-key rows -- even many copies of one row -- spread
+over the partitions, in a single scan of each side.
 """
 
 from __future__ import annotations
@@ -22,8 +23,14 @@ from pyspark.sql import functions as F
 
 
 def _salted(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Add column ``name``: 0 for a non-null key, a hash of the row's columns for a null key."""
-    salt = F.when(F.col(key).isNull(), F.xxhash64(*[F.col(c) for c in df.columns])).otherwise(F.lit(0).cast("bigint"))
+    """Add column ``name``: 0 for a non-null key, else a hash of the row and its input partition.
+
+    The input partition index spreads even identical null-key rows over the
+    partitions, and it is the same when a lost task is recomputed, so the salt
+    is stable.
+    """
+    row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in df.columns])
+    salt = F.when(F.col(key).isNull(), row_hash).otherwise(F.lit(0).cast("bigint"))
     return df.withColumn(name, salt)
 
 
