@@ -1,0 +1 @@
+"""Column expressions: splitting, tokenizing, cleaning and strict parsing."""

@@ -1,0 +1 @@
+"""Readers and writers: table schemas, text, delimited and landed lines, SequenceFiles, Parquet, shared folders."""
