@@ -22,28 +22,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PREFIX = "v="
-
+from keyloom.sources.workspace import committed_numbers
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+_PREFIX = "v="
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Committed snapshot numbers of the table at ``path``, ascending."""
-    root, fs = _fs(spark, path)
-    if not fs.exists(root):
-        return []
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                versions.append(int(name[len(_PREFIX):]))
-    return sorted(versions)
+    return committed_numbers(spark, path, _PREFIX)
 
 
 def snapshot_path(path: str, version: int) -> str:

@@ -53,3 +53,23 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = new_folder(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def committed_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the committed subfolders ``<prefix><n>`` of ``path`` (with ``_SUCCESS``), ascending.
+
+    Only folder names are listed on the driver; no data is read.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        digits = name[len(prefix):]
+        if status.isDirectory() and name.startswith(prefix) and digits.isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(digits))
+    return sorted(found)

@@ -56,9 +56,10 @@ def test_running_totals_and_top_n(spark):
     for b, rows in enumerate(batches):
         arrive(spark.createDataFrame(rows, schema), src, b)
         stream = spark.readStream.schema(schema).parquet(src)
-        changelog.start_changelog(jobs.key_total_updates(stream), log, ckpt).awaitTermination()
+        changelog.start_changelog(jobs.key_total_updates(stream), log, ckpt, keys=["key"], snapshot_every=2).awaitTermination()
     current = dict(changelog.read_current(spark, log, "key string, total bigint", ["key"]).collect())
     assert current == {"a": 9, "b": 9, "c": 7, "d": 1, "n": None}
+    assert os.path.isdir(os.path.join(log, "snapshots", "upto=1"))
     top = [(r.rank, r.key, r.total) for r in jobs.current_top_n(spark, log, 2).collect()]
     assert top == [(1, "a", 9), (2, "b", 9)]
 
@@ -105,3 +106,9 @@ def test_file_ingest_exactly_once_across_restarts(spark):
     quarantine = sorted((r.file_name, r.line_no, r.reason) for r in landing.read_quarantine(spark, out, layout).collect())
     assert valid == [("landing/a.csv", 1), ("landing/b.csv", 1), ("landing/b.csv", 3)]
     assert quarantine == [("landing/a.csv", 2, "bad_quantity"), ("landing/b.csv", 2, "field_count")]
+
+
+def test_changelog_snapshots_need_keys(spark):
+    stream = spark.readStream.schema("key string, weight int").parquet(scratch())
+    with pytest.raises(ValueError):
+        changelog.start_changelog(jobs.key_total_updates(stream), scratch(), scratch(), snapshot_every=3)
