@@ -20,6 +20,8 @@ from keyloom.operators import aggregates as agg
 from keyloom.operators import joins, sketches
 from keyloom.operators.ordering import ranked_limit
 from keyloom.sources.tables import read_table
+from keyloom.sources.text import sink_delimited_text
+from keyloom.sources.workspace import materialize, new_folder
 
 UNKNOWN = "UNKNOWN"
 PURCHASE_COLUMNS = ["transaction_id", "product_id", "user_id", "quantity", "price"]
@@ -276,9 +278,15 @@ FROM purchases p LEFT JOIN buyers b ON p.user_id = b.user_id
 
 
 def unique_locations_per_product(spark: SparkSession, folder: str) -> DataFrame:
-    """Flagship: each product's distinct buyer locations (sorted) and their number."""
+    """Flagship: each product's distinct buyer locations (sorted) and their number.
+
+    The result is materialized once in the shared folder, written as text lines
+    ``product<TAB>location,location,...`` (one per product), and returned.
+    """
     purchases, buyers = _tables(spark, folder)
-    return locations_per_product(purchases, buyers)
+    result = materialize(locations_per_product(purchases, buyers), "unique_locations_per_product")
+    sink_delimited_text(result, new_folder(spark, "unique_locations_text"), "\t", cols=["product_id", "locations"])
+    return result
 
 
 UNIQUE_LOCATIONS_PER_PRODUCT_SQL = """
