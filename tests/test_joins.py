@@ -123,3 +123,11 @@ def test_full_outer_join_split_forms_agree(spark, split):
          ("only_l", 4, None, None), (None, None, None, "c"), (None, None, "only_r", "d"), (None, None, "only_r", "d")]
     )
     assert got == expected
+
+
+def test_spend_does_not_depend_on_partitioning(spark):
+    rows = [(f"t{i}", f"p{i % 3}", f"u{i % 5}", i % 7 - 2, (i * 37 % 1000) / 100.0 + 0.1) for i in range(400)]
+    p = purchases(spark, rows)
+    one = sorted(tuple(r) for r in locations.spend_by_location(p.coalesce(1), buyers(spark)).collect())
+    many = sorted(tuple(r) for r in locations.spend_by_location(p.repartition(13), buyers(spark)).collect())
+    assert one == many
