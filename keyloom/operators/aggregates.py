@@ -3,9 +3,11 @@
 Every aggregation here combines partially on the map side before the shuffle
 (Spark's partial/final ``HashAggregate`` or ``ObjectHashAggregate``), so a key
 holding a large share of the rows is collapsed inside each map task first.
-Distinct counts run in two levels -- first deduplicate ``(key, value)`` pairs,
-which spreads a hot key over many tasks by the value's hash, then count -- so a
-key with very many distinct values is never deduplicated in a single task.
+Distinct counts and sets run in two levels -- first deduplicate ``(key, value)``
+pairs, which spreads a hot key over many tasks by the value's hash, then count
+or gather per key -- so a key with very many distinct values is never
+deduplicated in a single task (Spark plans ``count(distinct)`` the same way;
+writing it out lets sets and lists share the shape).
 
 Operators that return a whole group in one row (lists, sets, joined text) are
 bounded only by the group itself: the output row must hold it.
