@@ -63,22 +63,27 @@ def product_locations(purchases: DataFrame, buyers: DataFrame, default: str = UN
 def locations_per_product(purchases: DataFrame, buyers: DataFrame, default: str = UNKNOWN) -> DataFrame:
     """Per product: its sorted set of distinct buyer locations and their number.
 
-    Locations are a small domain, so the sets are built with a partial
-    ``collect_set`` on the map side and merged after a single shuffle on the
-    product; a product holding most purchases still ships only one small set
-    per map task.
+    The purchases are first reduced to distinct ``(product, location)`` pairs by
+    a hash aggregation on the map side (a product holding most purchases
+    collapses to one row per location in each task), and only those pairs are
+    gathered per product. This beats a ``collect_set`` straight over the
+    purchases, whose object aggregation falls back to sorting every row once a
+    task holds more than a few hundred products.
     """
-    dim = buyers.select("user_id", "location").distinct()
-    located = attach_locations(purchases.select("product_id", "user_id"), dim, default)
-    sets = located.groupBy("product_id").agg(F.sort_array(F.collect_set("location")).alias("locations"))
+    pairs = product_locations(purchases, buyers, default)
+    sets = pairs.groupBy("product_id").agg(F.sort_array(F.collect_list("location")).alias("locations"))
     return sets.withColumn("n_locations", F.size("locations").cast("bigint"))
 
 
 def known_locations_count(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Per product with at least one matched buyer: distinct non-null matched locations."""
+    """Per product with at least one matched buyer: distinct non-null matched locations.
+
+    Counted in two levels (distinct ``(product, location)`` pairs, then a count
+    per product), both hash aggregations that combine on the map side.
+    """
     dim = buyers.select("user_id", "location").distinct()
     matched = joins.inner_join(purchases.select("product_id", "user_id"), dim, "user_id")
-    return matched.groupBy("product_id").agg(F.size(F.collect_set("location")).cast("bigint").alias("n_locations"))
+    return agg.count_distinct_by_key(matched, "product_id", "location", "n_locations")
 
 
 def cheapest_price_per_user(buyers: DataFrame, purchases: DataFrame) -> DataFrame:
