@@ -23,6 +23,7 @@ from keyloom.sources.tables import read_table
 from keyloom.sources.text import sink_delimited_text
 from keyloom.sources.workspace import materialize, new_folder
 
+# Location given to a purchase whose buyer is unknown or has no location.
 UNKNOWN = "UNKNOWN"
 PURCHASE_COLUMNS = ["transaction_id", "product_id", "user_id", "quantity", "price"]
 
@@ -253,6 +254,7 @@ FROM (SELECT transaction_id, product_id, quantity,
 def union_tagged(spark: SparkSession, folder: str) -> DataFrame:
     """Buyers (tag ``L``, value location) and purchases (tag ``P``, value product) as one keyed bag."""
     purchases, buyers = _tables(spark, folder)
+    # Source tags: "L" marks a buyer (location) record, "P" a purchase (product) record.
     tagged = {
         "L": buyers.select("user_id", F.col("location").alias("value")),
         "P": purchases.select("user_id", F.col("product_id").alias("value")),
