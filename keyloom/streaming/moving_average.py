@@ -17,16 +17,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 
-def _rolling(values: list[float], history: list[float], period: int) -> tuple[list[float], list[float]]:
-    """Means of each value with up to ``period - 1`` predecessors (``history`` first)."""
-    window = list(history)
-    means = []
-    for v in values:
-        window.append(v)
-        if len(window) > period:
-            window.pop(0)
-        means.append(sum(window) / len(window))
-    keep = window[-(period - 1):] if period > 1 else []
+def _rolling(values: pd.Series, history: list[float], period: int) -> tuple[pd.Series, list[float]]:
+    """Means of each value with up to ``period - 1`` predecessors (``history`` first),
+    and the last ``period - 1`` values to keep as state."""
+    seq = pd.concat([pd.Series(history, dtype="float64"), values.astype("float64")], ignore_index=True)
+    means = seq.rolling(period, min_periods=1).mean().iloc[len(history):]
+    keep = seq.iloc[len(seq) - (period - 1):].tolist() if period > 1 else []
     return means, keep
 
 
@@ -55,10 +51,10 @@ def moving_average_stream(
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(batches), ignore_index=True).sort_values(order_by, kind="stable")
         history = list(state.get[0]) if state.exists else []
-        means, keep = _rolling(pdf[value].astype(float).tolist(), history, period)
+        means, keep = _rolling(pdf[value], history, period)
         state.update((keep,))
         out = pdf[[*keys, *carry]].copy()
-        out[name] = means
+        out[name] = means.to_numpy()
         yield out
 
     return rows.groupBy(*keys).applyInPandasWithState(

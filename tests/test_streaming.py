@@ -112,3 +112,17 @@ def test_changelog_snapshots_need_keys(spark):
     stream = spark.readStream.schema("key string, weight int").parquet(scratch())
     with pytest.raises(ValueError):
         changelog.start_changelog(jobs.key_total_updates(stream), scratch(), scratch(), snapshot_every=3)
+
+
+def test_rolling_helper_uses_state_prefix():
+    import pandas as pd
+
+    from keyloom.streaming.moving_average import _rolling
+
+    means, keep = _rolling(pd.Series([20.0, 30.0]), [10.0, 18.0], 3)
+    assert means.tolist() == pytest.approx([16.0, 68 / 3])
+    assert keep == [20.0, 30.0]
+    means, keep = _rolling(pd.Series([5.0]), [], 4)
+    assert means.tolist() == [5.0] and keep == [5.0]
+    means, keep = _rolling(pd.Series([1.0, 2.0]), [], 1)
+    assert means.tolist() == [1.0, 2.0] and keep == []
