@@ -357,7 +357,7 @@ WHERE NOT EXISTS (SELECT 1 FROM buyers b WHERE b.user_id = p.user_id)
 def top_products_by_location_reach(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products bought in the most distinct locations (``UNKNOWN`` included)."""
     purchases, buyers = _tables(spark, folder)
-    counts = locations_per_product(purchases, buyers).select("product_id", "n_locations")
+    counts = product_locations(purchases, buyers).groupBy("product_id").agg(F.count(F.lit(1)).alias("n_locations"))
     return ranked_limit(counts, [F.col("n_locations").desc(), F.col("product_id").asc()], 10)
 
 
