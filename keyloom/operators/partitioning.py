@@ -11,8 +11,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A small input stored as one file scans as one partition, which would leave a
     row-multiplying step (such as expanding lines into word pairs) to a single
     task. Large inputs already scan as many partitions and pass through untouched.
-    ``min_partitions`` defaults to the cluster's default parallelism.
+    ``min_partitions`` defaults to the cluster's default parallelism. Streaming
+    DataFrames are returned unchanged.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

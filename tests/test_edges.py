@@ -59,3 +59,13 @@ def test_lines_shorter_than_a_pair(spark):
     lines = spark.createDataFrame([("solo",), ("",), ("   ",), ("a",)], "text string")
     assert words.raw_pair_counts(lines).count() == 0
     assert words.short_lines_removed(lines).count() == 0
+
+
+def test_spread_leaves_streams_and_wide_inputs_alone(spark, tmp_path):
+    from keyloom.operators.partitioning import spread
+
+    stream = spark.readStream.schema("text string").parquet(str(tmp_path))
+    assert spread(stream) is stream
+    wide = spark.range(100).repartition(64)
+    assert spread(wide, 8) is wide
+    assert spread(spark.range(10).coalesce(1), 4).rdd.getNumPartitions() == 4
