@@ -69,3 +69,25 @@ def test_spread_leaves_streams_and_wide_inputs_alone(spark, tmp_path):
     wide = spark.range(100).repartition(64)
     assert spread(wide, 8) is wide
     assert spread(spark.range(10).coalesce(1), 4).rdd.getNumPartitions() == 4
+
+
+def test_api_argument_checks(spark):
+    import pytest
+
+    from keyloom.functions.text import tokenize
+    from keyloom.sources import columnar, text
+    from keyloom.sources.tables import read_table
+
+    df = spark.createDataFrame([("a", "b")], "x string, y string")
+    assert joins.project_columns(df, {"y": "first", "x": "second"}).columns == ["first", "second"]
+    assert joins.project_columns(df, [("x", "x1"), ("x", "x2")]).collect()[0] == ("a", "a")
+    with pytest.raises(ValueError):
+        joins.union_tagged({})
+    with pytest.raises(ValueError):
+        tokenize("x", "tabs")
+    with pytest.raises(ValueError):
+        text.sink_delimited_text(df, "/nonexistent", mode="replace")
+    with pytest.raises(ValueError):
+        columnar.sink_parquet(df, "/nonexistent", mode="replace")
+    with pytest.raises(ValueError):
+        read_table(spark, "/nonexistent", "orders")
