@@ -5,7 +5,8 @@ A keyed table is a folder of complete snapshots ``v=00000001``, ``v=00000002``,
 An upsert reads the newest snapshot, unions the new rows, keeps one row per key
 and commits the result as the next snapshot. Nothing is ever overwritten in
 place, so a failed merge leaves the previous snapshot intact and readers never
-see a half-written table; expiring old snapshots is left to the table's owner.
+see a half-written table; the next merge numbers past the failed attempt's
+folder. Expiring old snapshots is left to the table's owner.
 
 The row kept for a key is the greatest by ``order_by`` (then by the remaining
 columns), compared as a struct with nulls lowest. That choice is associative
@@ -63,6 +64,7 @@ def upsert(
     if versions:
         current = spark.read.schema(schema).parquet(snapshot_path(path, versions[-1]))
         rows = current.unionByName(updates)
-    version = (versions[-1] + 1) if versions else 1
+    # Number past every folder, committed or not: a failed merge may have left one.
+    version = max(committed_numbers(spark, path, _PREFIX, committed=False), default=0) + 1
     keep_greatest(rows, key, order_by).write.parquet(snapshot_path(path, version))
     return version

@@ -55,10 +55,12 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def committed_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Numbers ``n`` of the committed subfolders ``<prefix><n>`` of ``path`` (with ``_SUCCESS``), ascending.
+def committed_numbers(spark: SparkSession, path: str, prefix: str, committed: bool = True) -> list[int]:
+    """Numbers ``n`` of the subfolders ``<prefix><n>`` of ``path``, ascending.
 
-    Only folder names are listed on the driver; no data is read.
+    With ``committed`` (the default) only folders holding Spark's ``_SUCCESS``
+    marker count; otherwise every numbered folder does, including ones a failed
+    write left behind. Only folder names are listed on the driver; no data is read.
     """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
@@ -70,6 +72,6 @@ def committed_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
         name = status.getPath().getName()
         digits = name[len(prefix):]
         if status.isDirectory() and name.startswith(prefix) and digits.isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found.append(int(digits))
     return sorted(found)

@@ -123,3 +123,17 @@ def test_purchase_merge_keeps_one_whole_row(spark):
     assert len(got) == 2
     assert all(tuple(r) in set(rows) for r in got)
     assert merge.read_keyed_table(spark, os.path.join(scratch(), "none"), schema).count() == 0
+
+
+def test_upsert_survives_a_failed_merge(spark):
+    # A made-up leftover: a snapshot folder without Spark's commit marker, as a failed merge leaves it.
+    schema = "k string, v int"
+    target = os.path.join(scratch(), "t")
+    merge.upsert(spark, target, spark.createDataFrame([("a", 1)], schema), ["k"], ["v"])
+    os.makedirs(os.path.join(target, "v=00000002"))
+    with open(os.path.join(target, "v=00000002", "part-00000.parquet"), "wb") as fh:
+        fh.write(b"partial")
+    assert {tuple(r) for r in merge.read_keyed_table(spark, target, schema).collect()} == {("a", 1)}
+    assert merge.upsert(spark, target, spark.createDataFrame([("a", 2), ("b", 1)], schema), ["k"], ["v"]) == 3
+    assert {tuple(r) for r in merge.read_keyed_table(spark, target, schema).collect()} == {("a", 2), ("b", 1)}
+    assert merge.committed_versions(spark, target) == [1, 3]
