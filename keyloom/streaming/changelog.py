@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyloom.sources.workspace import committed_numbers
+from keyloom.sources.workspace import committed_numbers, path_exists
 
 
 def start_changelog(
@@ -62,6 +62,8 @@ def read_current(spark: SparkSession, path: str, schema: str, keys: Sequence[str
     """
     keys = list(keys)
     root = path.rstrip("/")
+    if not path_exists(spark, f"{root}/log"):
+        return spark.createDataFrame([], schema)
     log = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{root}/log")
     snapshots = committed_numbers(spark, f"{root}/snapshots", "upto=")
     if snapshots:

@@ -126,3 +126,7 @@ def test_rolling_helper_uses_state_prefix():
     assert means.tolist() == [5.0] and keep == [5.0]
     means, keep = _rolling(pd.Series([1.0, 2.0]), [], 1)
     assert means.tolist() == [1.0, 2.0] and keep == []
+
+
+def test_changelog_read_before_any_batch(spark):
+    assert changelog.read_current(spark, scratch(), "key string, total bigint", ["key"]).count() == 0
