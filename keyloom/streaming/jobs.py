@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.operators import pairs
+from keyloom.operators.ordering import ranked_limit
 from keyloom.operators.ordering import top_n_by_sum as top_by_total
 from keyloom.functions.text import whitespace_tokens
 from keyloom.sources import landing
@@ -75,6 +76,12 @@ def current_location_counts(spark: SparkSession, path: str) -> DataFrame:
     return seen.groupBy("product_id").agg(F.count_distinct("location").alias("n_locations"))
 
 
+def current_location_reach(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
+    """The ``n`` products reaching the most locations so far, ties by product id, ranked 1..n."""
+    counts = current_location_counts(spark, path)
+    return ranked_limit(counts, [F.col("n_locations").desc(), F.col("product_id").asc()], n)
+
+
 # ------------------------------------------------------------- file ingestion
 
 

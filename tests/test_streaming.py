@@ -76,6 +76,8 @@ def test_new_product_locations_stream(spark):
         jobs.start_append(jobs.new_product_locations(stream, buyers), out, ckpt).awaitTermination()
     assert dict(jobs.current_location_counts(spark, out).collect()) == {"p1": 2, "p2": 1}
     assert spark.read.parquet(out).count() == 3  # each pair emitted once
+    reach = [(r.rank, r.product_id, r.n_locations) for r in jobs.current_location_reach(spark, out, 5).collect()]
+    assert reach == [(1, "p1", 2), (2, "p2", 1)]
 
 
 def test_file_lines_numbering(spark):
