@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyloom.functions.text import whitespace_tokens
 from keyloom.operators import pairs
 from keyloom.operators.ordering import ranked_limit
-from keyloom.operators.ordering import top_n_by_sum as top_by_total
-from keyloom.functions.text import whitespace_tokens
 from keyloom.sources import landing
 from keyloom.streaming import changelog
 
@@ -49,8 +48,8 @@ def key_total_updates(records: DataFrame, key: str = "key", value: str = "weight
 
 def current_top_n(spark: SparkSession, path: str, n: int = 10, key: str = "key") -> DataFrame:
     """Top ``n`` keys by current total, ties by key; keys with only null values left out."""
-    totals = changelog.read_current(spark, path, f"{key} string, total bigint", [key])
-    return top_by_total(totals.where(F.col("total").isNotNull()), key, "total", n)
+    totals = changelog.read_current(spark, path, f"{key} string, total bigint", [key]).where(F.col("total").isNotNull())
+    return ranked_limit(totals, [F.col("total").desc(), F.col(key).asc()], n)
 
 
 # ------------------------------------------------------- locations per product
