@@ -20,3 +20,12 @@ def test_run_one_job(spark, small, capsys):
     out = os.path.join(tempfile.mkdtemp(prefix="keyloom-cli-", dir="/tmp"), "totals")
     assert main(["sum_by_key", small, out]) == 0
     assert spark.read.parquet(out).columns == ["key", "total"]
+
+
+def test_bad_arguments_exit_with_usage_errors():
+    import pytest
+
+    with pytest.raises(SystemExit):
+        main(["no_such_job", "/tmp", "/tmp/out"])
+    with pytest.raises(SystemExit):
+        main(["sum_by_key"])
