@@ -32,9 +32,10 @@ def part_bits(keys: int) -> int:
 
 
 def ask(blocks: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], bits: int) -> DataFrame:
-    """``(part, block, keys, counts)``: what each block asks each part.
+    """``(part, block, low, high, counts)``: what each block asks each part.
 
-    ``keys_of`` returns a block's distinct keys (unsigned, ascending) and their counts.
+    ``keys_of`` returns a block's distinct keys (unsigned, ascending) and their
+    counts. Of a key travel the last 48 bits, in two arrays; the part has the first ``bits``.
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -42,10 +43,10 @@ def ask(blocks: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.nd
         cuts = np.flatnonzero(np.diff(keys >> np.uint64(64 - bits))) + 1
         offsets = np.concatenate([[0], cuts, [len(keys)]]).astype(np.int32)
         parts = (keys[offsets[:-1]] >> np.uint64(64 - bits)).astype(np.int64)
-        lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(v)) for v in (keys.view(np.int64), counts.astype(np.int32))]
-        return pa.table([pa.array(parts), pa.array(np.full(len(parts), table.column("block")[0].as_py(), dtype=np.int64)), *lists], names=["part", "block", "keys", "counts"])
+        lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(v)) for v in (keys.astype(np.uint32).view(np.int32), (keys >> np.uint64(32)).astype(np.uint16).view(np.int16), counts.astype(np.int32))]
+        return pa.table([pa.array(parts), pa.array(np.full(len(parts), table.column("block")[0].as_py(), dtype=np.int64)), *lists], names=["part", "block", "low", "high", "counts"])
 
-    return blocks.groupBy("block").applyInArrow(run, "part bigint, block bigint, keys array<bigint>, counts array<int>")
+    return blocks.groupBy("block").applyInArrow(run, "part bigint, block bigint, low array<int>, high array<smallint>, counts array<int>")
 
 
 def flat(column: pa.ChunkedArray) -> np.ndarray:
@@ -61,9 +62,10 @@ def answer(asked: DataFrame) -> DataFrame:
     """
 
     def run(table: pa.Table) -> pa.Table:
-        keys, place = np.unique(flat(table.column("keys")), return_inverse=True)
+        low, high = flat(table.column("low")), flat(table.column("high"))
+        keys, place = np.unique(high.astype(np.int64) << 32 | low.view(np.uint32), return_inverse=True)
         totals = np.bincount(place, flat(table.column("counts")), len(keys)).astype(np.int64)
-        sizes = np.array([len(x) for x in table.column("keys")])
+        sizes = np.array([len(x) for x in table.column("low")])
         offsets = np.concatenate([[0], np.cumsum(sizes), [sizes.sum()]]).astype(np.int32)
         n, part = table.num_rows, table.column("part")[0].as_py()
         return pa.table(

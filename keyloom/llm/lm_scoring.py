@@ -80,7 +80,8 @@ def _bucket(left: np.ndarray) -> np.ndarray:
 def _count(df: DataFrame, counted: Column, id_col: str, text_col: str, block_bytes: int) -> tuple[DataFrame, DataFrame, int, int]:
     """``df`` in blocks, the blocks' answers, and the number of counted tokens and (about) of distinct counted words."""
     text = whole_text(text_col)
-    size = df.agg(F.sum(F.octet_length(text)), F.sum(F.when(counted, F.regexp_count(text, F.lit(WORD)) + 1)), F.sum(F.regexp_count(text, F.lit(WORD)) + 1)).first()
+    sizes = df.select(F.octet_length(text).alias("bytes"), F.regexp_count(text, F.lit(WORD)).alias("words"), counted.alias("counted"))
+    size = sizes.agg(F.sum("bytes"), F.sum(F.expr("if(counted, words + 1, 0)")), F.sum(F.expr("words + 1"))).first()
     n_bytes, tokens, every = [int(x or 0) for x in size]
     distinct = df.where(counted).select(F.explode(F.regexp_extract_all(text, F.lit(WORD), 0)).alias("word")).agg(F.approx_count_distinct(F.lower("word"))).first()[0]
     blocks = in_blocks(df, id_col, text, n_bytes, block_bytes, counted.alias("counted"))
@@ -134,7 +135,7 @@ def learn_weights(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return weights
 
 
-def score_texts(df: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8 << 20, weight_share: int = 4) -> DataFrame:
+def score_texts(df: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8 << 20, weight_share: int = 8) -> DataFrame:
     """The log10 probability of every text under a model of the rows where ``train`` holds.
 
     A-Z are lower-cased; a text's tokens are its words and one end mark, so an
