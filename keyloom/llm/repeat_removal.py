@@ -10,7 +10,9 @@ logarithmic in what the index holds.
 Spark runs one family per partition of the suffixes. A suffix belongs to the
 partition of its anchor, the 32-byte string in its first ``depth`` bytes with the
 smallest hash, so equal suffixes meet whatever surrounds them. Passages whose
-anchor occurs only once in the corpus cannot repeat and stay out of the index.
+anchor occurs only once in the corpus cannot repeat and stay out of the index. Of
+equal passages in one block of documents only the first goes to the index, so a
+passage that very many documents share does not pile up in one partition.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,31 +164,46 @@ def repeated_spans(blocks: DataFrame, text_bytes: int, depth: int) -> DataFrame:
     kind = blocks.schema["id"].dataType.simpleString()
 
     def passages(table: pa.Table, answered: pa.Table) -> pa.Table:
-        columns = [[], [], [], [], []]
+        columns = [[], [], [], [], [], []]
         if table.num_rows:
             prints, (ids, copies, texts) = Fingerprints(), _texts(table)
             found = [(g, *anchors(texts[g], depth, prints)) for g in groups_of(texts)]
             known, totals = np.unique(np.concatenate([keys for _, keys, _, _ in found])), answers_in_order(answered)
+            held = defaultdict(list)
             for group, keys, first, last in found:
                 often = totals[np.searchsorted(known, keys)] > 1 if len(keys) else np.empty(0, bool)
-                joined, ends = b"".join(texts[group]), np.cumsum([len(t) for t in texts[group]])
+                ends = np.cumsum([len(t) for t in texts[group]])
                 owner = np.searchsorted(ends, first[often], side="right")
                 begin = np.concatenate([[0], ends])[owner]
-                rows = (owner + group.start).tolist()
-                columns[0] += keys[often].view(np.int64).tolist()
-                columns[1] += [ids[r] for r in rows]
-                columns[2] += [copies[r] for r in rows]
-                columns[3] += (first[often] - begin).tolist()
-                columns[4] += [joined[a:b] for a, b in zip(first[often].tolist(), (last[often] + depth).tolist())]
-        types = [pa.int64(), table.schema.field("id").type, pa.int32(), pa.int64(), pa.binary()]
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["key", "id", "copy", "start", "passage"])
-
-    found = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(passages, f"key bigint, id {kind}, copy int, start bigint, passage binary")
+                for row, key, start, stop in zip((owner + group.start).tolist(), keys[often].view(np.int64).tolist(), (first[often] - begin).tolist(), (last[often] - begin + depth).tolist()):
+                    held[row].append((key, start, stop))
+            seen: set[bytes] = set()
+            for row in sorted(held, key=lambda r: (ids[r] is not None, ids[r], copies[r])):
+                end = None
+                for key, start, stop in held[row]:
+                    passage = texts[row][start:stop]
+                    if passage not in seen:
+                        seen.add(passage)
+                        end = None
+                    elif end is not None and start <= end:
+                        columns[4][-1] = end = stop
+                        continue
+                    else:  # an earlier text of the block has it: repeated for certain
+                        key, passage, end = key ^ (start + row << 20), None, stop
+                    for column, value in zip(columns, (key, ids[row], copies[row], start, stop, passage)):
+                        column.append(value)
+        types = [pa.int64(), table.schema.field("id").type, pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["key", "id", "copy", "start", "stop", "passage"])
+
+    found = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(passages, f"key bigint, id {kind}, copy int, start bigint, stop bigint, passage binary")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         family = IndexFamily(depth)
         for batch in batches:
-            texts = batch.column(3).to_pylist()
+            certain = batch.column("passage").is_null()
+            yield batch.filter(certain).select(["id", "copy", "start", "stop"])
+            batch = batch.filter(pc.invert(certain))
+            texts = batch.column("passage").to_pylist()
             starts, earlier = family.add(texts)
             begin = np.cumsum([0] + [len(t) for t in texts])
             owner = np.searchsorted(begin, starts, side="right") - 1
@@ -193,10 +211,10 @@ def repeated_spans(blocks: DataFrame, text_bytes: int, depth: int) -> DataFrame:
             cut = np.flatnonzero((np.diff(hits) != 1) | (np.diff(owner[hits]) != 0)) + 1
             a, b = (hits[np.concatenate([[0], cut])], hits[np.concatenate([cut - 1, [len(hits) - 1]])]) if len(hits) else (hits, hits)
             row = owner[a]
-            moved = batch.column(2).to_numpy()[row] - begin[row]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(starts[a] + moved), pa.array(starts[b] + moved + depth)], names=["id", "copy", "start", "stop"])
+            moved = batch.column("start").to_numpy()[row] - begin[row]
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row)), batch.column("copy").take(pa.array(row)), pa.array(starts[a] + moved), pa.array(starts[b] + moved + depth)], names=["id", "copy", "start", "stop"])
 
-    ordered = found.repartition("key").sortWithinPartitions("id", "copy", "start").select("id", "copy", "start", "passage")
+    ordered = found.repartition("key").sortWithinPartitions("id", "copy", "start").select("id", "copy", "start", "stop", "passage")
     return ordered.mapInArrow(match, f"id {kind}, copy int, start bigint, stop bigint")
 
 
