@@ -135,7 +135,7 @@ def learn_weights(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return weights
 
 
-def score_texts(df: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8 << 20, weight_share: int = 8) -> DataFrame:
+def score_texts(df: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8 << 20, weight_share: int = 16) -> DataFrame:
     """The log10 probability of every text under a model of the rows where ``train`` holds.
 
     A-Z are lower-cased; a text's tokens are its words and one end mark, so an
