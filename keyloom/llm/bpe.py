@@ -16,6 +16,7 @@ import heapq
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -48,7 +49,7 @@ def default_vocabulary(name: str = "byte_bpe_50k.json") -> str:
 class BytePairs:
     """Encoder and decoder for the vocabulary in ``definition``, the text of a tokenizer's JSON file."""
 
-    def __init__(self, definition: str, remember: int = 300_000):
+    def __init__(self, definition: str, remember: int = 500_000):
         spec = json.loads(definition)
         model, letters = spec["model"], byte_letters()
         pre = spec["pre_tokenizer"] or {}
@@ -135,6 +136,12 @@ def _read_definition(path: str | None) -> str:
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def pairs_of(definition: str) -> BytePairs:
+    """The encoder for a vocabulary; a Python worker keeps it, and the pieces it knows, between tasks."""
+    return BytePairs(definition)
+
+
 def encode_texts(df: DataFrame, text_col: str = "text", vocabulary: str | None = None) -> DataFrame:
     """``df`` with ``token_ids array<int>``, the text's tokens; a null or empty text has none.
 
@@ -145,7 +152,7 @@ def encode_texts(df: DataFrame, text_col: str = "text", vocabulary: str | None =
 
     @F.pandas_udf("array<int>")
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs = BytePairs(definition)
+        pairs = pairs_of(definition)
         for batch in texts:
             yield batch.map(pairs.encode)
 
@@ -158,7 +165,7 @@ def decode_tokens(df: DataFrame, ids_col: str = "token_ids", vocabulary: str | N
 
     @F.pandas_udf("string")
     def texts(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs = BytePairs(definition)
+        pairs = pairs_of(definition)
         for batch in ids:
             yield batch.map(lambda x: pairs.decode(list(x)))
 
@@ -170,7 +177,7 @@ def round_trips(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", v
     definition = _read_definition(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(definition)
+        pairs = pairs_of(definition)
         for batch in batches:
             counts, digests, decoded = [], [], []
             for text in batch.column(1):

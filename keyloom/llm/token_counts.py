@@ -14,7 +14,7 @@ Two deterministic transducers count the tokens of byte-level BPE:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -175,7 +175,7 @@ class PieceCounter:
 class TokenCounter:
     """Counts the tokens of whole texts; special tokens in a text count one each."""
 
-    def __init__(self, definition: str, remember: int = 300_000):
+    def __init__(self, definition: str, remember: int = 500_000):
         self.pairs = BytePairs(definition)
         self.pieces = PieceCounter(self.pairs)
         self.known = _Remembered(lambda piece: self.pieces.count(piece.encode("utf-8", "surrogatepass")), remember)
@@ -201,6 +201,12 @@ class TokenCounter:
         return totals.tolist()
 
 
+@lru_cache(maxsize=1)
+def counter_of(definition: str) -> TokenCounter:
+    """The counter for a vocabulary; a Python worker keeps it, and what it has compiled, between tasks."""
+    return TokenCounter(definition)
+
+
 def groups_of(texts: list[str], characters: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts with about ``characters`` in all; a longer text is alone."""
     start = size = 0
@@ -221,7 +227,7 @@ def count_tokens(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     definition = _read_definition(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(definition)
+        counter = counter_of(definition)
         for batch in batches:
             counts = pa.array(counter.count(batch.column(2).to_pylist()), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), counts], names=["id", "n_bytes", "n_tokens"])
