@@ -218,7 +218,7 @@ def repeated_spans(blocks: DataFrame, text_bytes: int, depth: int) -> DataFrame:
     return ordered.mapInArrow(match, f"id {kind}, copy int, start bigint, stop bigint")
 
 
-def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int = 100, block_bytes: int = 8 << 20) -> DataFrame:
+def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int = 100, block_bytes: int = 4 << 20) -> DataFrame:
     """Every text without the bytes of ``depth``-byte strings that started earlier.
 
     Earlier means at a smaller id, or before in the same text; matches never cross
