@@ -41,7 +41,9 @@ class Words:
             words += text.encode("utf-8", "surrogatepass").translate(LOWER).split()
             words.append(EDGE)
             sizes.append(len(words) - before)
-        coded = pa.array(words, pa.binary()).dictionary_encode()
+        coded = pa.array(words, pa.binary())
+        del words
+        coded = coded.dictionary_encode()
         self.sizes, self.word = np.array(sizes), coded.indices.to_numpy().astype(np.int64)
         names = coded.dictionary.to_pylist()
         edge, size = names.index(EDGE), len(names)
