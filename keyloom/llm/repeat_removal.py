@@ -87,7 +87,8 @@ def anchors(texts: list[bytes], depth: int, prints: Fingerprints) -> tuple[np.nd
         return none.view(np.uint64), none, none
     at = least[starts].astype(np.int64)
     cuts = np.flatnonzero(np.diff(at)) + 1
-    return keys[at[np.concatenate([[0], cuts])]], starts[np.concatenate([[0], cuts])], starts[np.concatenate([cuts - 1, [len(at) - 1]])]
+    # Anchors have small fingerprints by choice; the product spreads their keys again.
+    return keys[at[np.concatenate([[0], cuts])]] * np.uint64(BASE), starts[np.concatenate([[0], cuts])], starts[np.concatenate([cuts - 1, [len(at) - 1]])]
 
 
 class IndexFamily:
