@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encodes every text; ``decoded`` is the text that the tokens give back."""
-    return bpe.decode_tokens(bpe.encode_texts(docs)).select("doc_id", "lang", "source", "token_ids", "decoded")
+    return bpe.encode_texts(docs, decoded=True).select("doc_id", "lang", "source", "token_ids", "decoded")
 
 
 STAGES = [

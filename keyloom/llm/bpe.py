@@ -18,11 +18,13 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from keyloom.llm.corpus import read_corpus, whole_text
 
@@ -142,21 +144,32 @@ def pairs_of(definition: str) -> BytePairs:
     return BytePairs(definition)
 
 
-def encode_texts(df: DataFrame, text_col: str = "text", vocabulary: str | None = None) -> DataFrame:
+def encode_texts(df: DataFrame, text_col: str = "text", vocabulary: str | None = None, decoded: bool = False) -> DataFrame:
     """``df`` with ``token_ids array<int>``, the text's tokens; a null or empty text has none.
 
-    An input column named ``token_ids`` is replaced. ``vocabulary`` is the path of
-    the JSON file; without it `default_vocabulary` is used.
+    With ``decoded``, the column of that name holds the text that the tokens give
+    back. Input columns with these names are replaced. ``vocabulary`` is the path
+    of the JSON file; without it `default_vocabulary` is used.
     """
     definition = _read_definition(vocabulary)
+    added = {"token_ids": ArrayType(IntegerType())} | ({"decoded": StringType()} if decoded else {})
+    kept = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in added or c == text_col])
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = pairs_of(definition)
-        for batch in texts:
-            yield batch.map(pairs.encode)
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):  # keeps few token lists at a time
+                batch = whole.slice(start, 500)
+                ids = [pairs.encode_text(t.as_py() or "") for t in batch.column(text_col)]
+                columns = {c: batch.column(c) for c in batch.schema.names if c not in added}
+                columns["token_ids"] = pa.array([np.fromstring(i, np.int32, sep=",") for i in ids], pa.list_(pa.int32()))
+                if decoded:
+                    columns["decoded"] = pa.array(map(pairs.decode_text, ids), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return df.withColumn("token_ids", ids(whole_text(text_col)))
+    fields = [f for f in kept.schema.fields if f.name not in added]
+    schema = StructType(fields + [StructField(c, t) for c, t in added.items()])
+    return kept.mapInArrow(run, schema)
 
 
 def decode_tokens(df: DataFrame, ids_col: str = "token_ids", vocabulary: str | None = None) -> DataFrame:
@@ -167,7 +180,7 @@ def decode_tokens(df: DataFrame, ids_col: str = "token_ids", vocabulary: str | N
     def texts(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pairs = pairs_of(definition)
         for batch in ids:
-            yield batch.map(lambda x: pairs.decode(list(x)))
+            yield batch.map(lambda x: pairs.decode(x.tolist()))
 
     return df.withColumn("decoded", texts(F.coalesce(F.col(ids_col), F.array().cast("array<int>"))))
 
