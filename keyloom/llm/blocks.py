@@ -41,7 +41,7 @@ def ask(blocks: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.nd
     def run(table: pa.Table) -> pa.Table:
         keys, counts = keys_of(table)
         cuts = np.flatnonzero(np.diff(keys >> np.uint64(64 - bits))) + 1
-        offsets = np.concatenate([[0], cuts, [len(keys)]]).astype(np.int32)
+        offsets = np.unique([0, *cuts, len(keys)]).astype(np.int32)  # only 0 where a block has no keys
         parts = (keys[offsets[:-1]] >> np.uint64(64 - bits)).astype(np.int64)
         lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(v)) for v in (keys.astype(np.uint32).view(np.int32), (keys >> np.uint64(32)).astype(np.uint16).view(np.int16), counts.astype(np.int32))]
         return pa.table([pa.array(parts), pa.array(np.full(len(parts), table.column("block")[0].as_py(), dtype=np.int64)), *lists], names=["part", "block", "low", "high", "counts"])

@@ -55,17 +55,18 @@ class Condition:
 Rule = tuple[Condition, ...]
 
 
-def measure(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """``row`` (all input columns as one struct) with the counts and shares of its text.
+def measure(df: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """``row`` (the input columns in ``keep``, or all, as one struct) with the counts and shares of its text.
 
     A null or empty text counts zero everywhere. ``n_dup_lines`` are lines with a
     word that equal an earlier line. ``n_repeat_words`` are words inside a
     five-word window that occurs twice or more in the text: window hashes are
     sorted with their positions, equal neighbours mark repeated windows, and the
-    marked intervals are added up in position order.
+    marked intervals are added up in position order. The result is stored, so that
+    filters on it never bring these expressions into each other.
     """
     text = whole_text(text_col)
-    row = F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")
+    row = F.struct(*[F.col(f"`{c}`") for c in keep or df.columns]).alias("row")
     one = df.select(
         row,
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
@@ -104,7 +105,7 @@ def measure(df: DataFrame, text_col: str = "text") -> DataFrame:
         "n_capitals",
         "n_marks",
     )
-    return counted.select("*", *[F.expr(f"cast({e} as double)").alias(name) for name, e in SIGNALS.items()])
+    return materialize(counted.select("*", *[F.expr(f"cast({e} as double)").alias(name) for name, e in SIGNALS.items()]), "measured")
 
 
 def base_failed() -> Column:
@@ -201,12 +202,10 @@ def judge(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> Dat
 
 def keep_good(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``df`` that the rules keep, columns unchanged."""
-    return judge(materialize(measure(df, text_col), "measured"), labels, id_col).where("kept").select("row.*")
+    return judge(measure(df, text_col), labels, id_col).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of every document, by rules learned from the labelled ones."""
-    measured = measure(read_corpus(spark, folder))
-    slim = measured.withColumn("row", F.struct(F.col("row.doc_id").alias("doc_id")))
-    judged = judge(materialize(slim, "measured"), read_corpus(spark, folder, "labels"))
+    judged = judge(measure(read_corpus(spark, folder), keep=["doc_id"]), read_corpus(spark, folder, "labels"))
     return judged.select("row.doc_id", *COUNTS, "base_failed", "kept", "rule", *SIGNALS)

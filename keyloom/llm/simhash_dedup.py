@@ -147,10 +147,15 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
 
 
 def drop_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``df`` with the row of the smallest id of each group of near copies, columns unchanged."""
+    """``df`` with the row of the smallest id of each group of near copies, columns unchanged.
+
+    Rows that repeat an id stay or go together: they stay when one of them has the
+    smallest id of its group.
+    """
     groups = near_copies(df, id_col, text_col, shingle, max_bits)
-    dropped = groups.where("not (id <=> component_id)").select(F.col("id").alias("dropped")).distinct()
-    return df.join(dropped, F.col(id_col).eqNullSafe(F.col("dropped")), "left_anti")
+    dropped = groups.groupBy("id").agg(F.bool_or(F.expr("id <=> component_id")).alias("stays")).where("not stays").select(F.col("id").alias("dropped"))
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.col(id_col).alias("row_id"))
+    return rows.join(dropped, F.expr("row_id <=> dropped"), "left_anti").select("row.*")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,11 +121,12 @@ def mixed_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     A pass that takes a whole document returns its text unchanged. Where the
     target ends inside a source, the last pass returns the taken words joined by
-    single spaces. All other columns stay as they are. Ids must tell the rows of
-    ``df`` apart; rows that repeat an id each get its words.
+    single spaces. All other columns stay as they are. Rows that repeat an id each
+    get the runs of words that the first of them has in the mix.
     """
     placed = materialize(lay_out(df, id_col, text_col, source_col), "layout")
     runs = mix_sources(placed, **options).groupBy("id", "pass_no", "size", "part_row").agg(F.sum("n_words").alias("taken"), F.sort_array(F.collect_list(F.struct("first", "n_words"))).alias("runs"))
+    runs = runs.groupBy("id", "pass_no").agg(F.min(F.struct("part_row", "size", "taken", "runs")).alias("r")).select("id", "r.*")
     row = F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")
     joined = df.select(row, F.col(id_col).alias("row_id")).join(runs, F.expr("row_id <=> id"))
     words = F.regexp_extract_all(F.col(f"row.{text_col}"), F.lit(WORD), 0)
