@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign, then ASCII digits only.
-INT_PATTERN = "^[+-]?[0-9]+$"
+# Optional sign, then ASCII digits only. Unlike $, \z does not match before a final line end.
+INT_PATTERN = "^[+-]?[0-9]+\\z"
 # Optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?\\z"
 # yyyy-MM-dd HH:mm:ss with two-digit fields and an in-range clock time.
-TIMESTAMP_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIMESTAMP_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -7,7 +7,8 @@ partitions (``spark.sql.adaptive.skewJoin.enabled``). Nothing here broadcasts a
 side on faith.
 
 Null keys never match, but in an outer join Spark still shuffles them -- all to
-the one partition that null hashes to. The outer joins here therefore join on
+the one partition that null hashes to. In a left join adaptive execution splits
+that partition. It cannot split a full outer join, which therefore joins on
 ``(key, salt)``, where the salt is 0 for a non-null key and a hash of the row
 (and its input partition) for a null key: equal keys still meet, a null key
 still matches nothing, and null-key rows -- even many copies of one row -- spread
@@ -55,9 +56,8 @@ def left_join_default(
     Output: the fact columns, then the value columns in ``defaults`` order.
     """
     values = list(defaults)
-    left = _salted(facts, on, "__salt")
-    right = _salted(dim.select(F.col(on).alias("__key"), *values), "__key", "__rsalt")
-    joined = left.join(right, [left[on] == right["__key"], left["__salt"] == right["__rsalt"]], "left")
+    left, right = facts, dim.select(F.col(on).alias("__key"), *values)
+    joined = left.join(right, left[on] == right["__key"], "left")
     return joined.select(
         *[left[c] for c in facts.columns],
         *[F.coalesce(right[v], F.lit(d)).alias(v) for v, d in defaults.items()],
@@ -133,10 +133,7 @@ def full_outer_join(
         return joined.select(*[lk[c] for c in left.columns], *[rk[c] for c in right.columns])
 
     big, big_on, small, small_on = (left, left_on, right, right_on) if split == "left" else (right, right_on, left, left_on)
-    bk = _salted(big, big_on, "__salt")
-    sk = _salted(small, small_on, "__rsalt")
-    preserved = bk.join(sk, [bk[big_on] == sk[small_on], bk["__salt"] == sk["__rsalt"]], "left")
-    preserved = preserved.select(*[bk[c] for c in big.columns], *[sk[c] for c in small.columns])
+    preserved = big.join(small, big[big_on] == small[small_on], "left")
     carried = big.select(F.col(big_on).alias("__k")).where(F.col("__k").isNotNull()).distinct()
     lonely = small.join(carried, small[small_on] == carried["__k"], "left_anti")
     lonely = lonely.select(*small.columns, *[F.lit(None).cast(big.schema[c].dataType).alias(c) for c in big.columns])

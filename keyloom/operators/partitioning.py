@@ -5,18 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` partitions when it has fewer.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` dealt round-robin over ``partitions``; unchanged without a number, and for streams.
 
-    A small input stored as one file scans as one partition, which would leave a
-    row-multiplying step (such as expanding lines into word pairs) to a single
-    task. Large inputs already scan as many partitions and pass through untouched.
-    ``min_partitions`` defaults to the cluster's default parallelism. Streaming
-    DataFrames are returned unchanged.
+    Worth asking for when few input splits feed a row-multiplying step, such as
+    expanding lines into word pairs.
     """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df if partitions is None or df.isStreaming else df.repartition(partitions)

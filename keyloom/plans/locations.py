@@ -119,17 +119,14 @@ def unmatched(buyers: DataFrame, purchases: DataFrame) -> DataFrame:
 def spend_by_location(purchases: DataFrame, buyers: DataFrame, default: str = UNKNOWN) -> DataFrame:
     """Purchases, units and spend per buyer location, each purchase counted once.
 
-    Spend is summed in exact decimal arithmetic (each product rounded to ten
-    decimal places) and converted to a double at the end, so it does not
-    depend on how rows are split into partitions.
+    Spend is a sum of doubles: prices of any size count, a NaN price makes its
+    location's spend NaN, and the last digits may depend on the partitioning.
     """
     located = attach_latest_location(purchases.select("user_id", "quantity", "price"), buyers, default)
-    product = (F.col("quantity") * F.col("price")).cast("decimal(38,10)")
-    spend = F.when(F.col("quantity").isNotNull() & F.col("price").isNotNull(), product)
     return located.groupBy("location").agg(
         F.count(F.lit(1)).alias("n_purchases"),
         F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
-        F.sum(spend).cast("double").alias("spend"),
+        F.sum(F.col("quantity") * F.col("price")).alias("spend"),
     )
 
 

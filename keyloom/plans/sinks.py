@@ -14,7 +14,7 @@ from keyloom.plans import locations
 from keyloom.sources import columnar, sequence
 from keyloom.sources.tables import read_table
 from keyloom.sources import text as text_io
-from keyloom.sources.workspace import new_folder
+from keyloom.sources.workspace import materialize, new_folder
 
 
 def sink_delimited_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +82,7 @@ def location_counts_two_phase(spark: SparkSession, folder: str) -> DataFrame:
     sequence.sink_sequence_file(locations.product_locations(purchases, buyers), "product_id", "location", pairs_path)
 
     pairs = sequence.scan_sequence_file(spark, pairs_path, "product_id", "location")
-    counts = pairs.groupBy("product_id").agg(F.count_distinct("location").alias("n_locations"))
+    counts = materialize(pairs.groupBy("product_id").agg(F.count_distinct("location").alias("n_locations")), "two_phase_result")
     text_io.sink_delimited_text(counts, new_folder(spark, "two_phase_counts"), "\t", mode="overwrite")
     return counts
 

@@ -56,33 +56,35 @@ def short_lines_removed(lines: DataFrame, text: str = "text", min_tokens: int =
     return lines.where(F.size(space_tokens(text)) >= min_tokens)
 
 
-def raw_pair_counts(lines: DataFrame, window: int = 2, half_open: bool = False, text: str = "text") -> DataFrame:
-    """``(word, neighbor, n)`` over raw tokens of every line."""
+def raw_pair_counts(lines: DataFrame, window: int = 2, half_open: bool = False, text: str = "text", partitions: int | None = None) -> DataFrame:
+    """``(word, neighbor, n)`` over raw tokens of every line, first dealt over ``partitions`` if given."""
     _check_window(window)
-    tokens = raw_tokens(spread(lines.select(text)), text).select("tokens")
+    tokens = raw_tokens(spread(lines.select(text), partitions), text).select("tokens")
     return pairs.pair_counts(pairs.word_pairs(tokens, "tokens", window, half_open))
 
 
-def clean_pair_counts(lines: DataFrame, window: int = 2, text: str = "text") -> DataFrame:
+def clean_pair_counts(lines: DataFrame, window: int = 2, text: str = "text", partitions: int | None = None) -> DataFrame:
     """``(word, neighbor, n)`` over clean tokens of lines with at least two pieces,
-    pairs with an emptied word or neighbour dropped."""
+    pairs with an emptied word or neighbour dropped; lines are first dealt over ``partitions`` if given."""
     _check_window(window)
-    tokens = clean_line_tokens(spread(lines.select(text)), text, min_tokens=2).select("tokens")
+    tokens = clean_line_tokens(spread(lines.select(text), partitions), text, min_tokens=2).select("tokens")
     found = pairs.word_pairs(tokens, "tokens", window).where((F.col("word") != "") & (F.col("neighbor") != ""))
     return pairs.pair_counts(found)
 
 
-def top_neighbors(frequencies: DataFrame, k: int = 3) -> DataFrame:
+def top_neighbors(counts: DataFrame, k: int = 3) -> DataFrame:
     """Each word's ``k`` most frequent neighbours, ties by neighbour, ranked 1..k.
 
     A rank filter over ``row_number`` lets Spark keep only the best ``k`` rows
-    per word inside each task before the shuffle.
+    per word inside each task before the shuffle, and only those rows meet the
+    words' totals.
     """
     if not isinstance(k, int) or k < 1:
         raise ValueError(f"k must be a positive integer, got {k!r}")
     w = Window.partitionBy("word").orderBy(F.col("n").desc(), F.col("neighbor").asc())
-    ranked = frequencies.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return ranked.select("word", "rank", "neighbor", "n", "frequency")
+    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    joined = ranked.join(pairs.word_totals(counts), "word")
+    return joined.select("word", "rank", "neighbor", "n", (F.col("n") / F.col("total")).alias("frequency"))
 
 
 def write_frequencies(frequencies: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -132,14 +134,14 @@ WHERE len(list_filter(string_split(text, ' '), lambda x: x <> '')) >= 2
 def neighbor_pairs(spark: SparkSession, folder: str, window: int = 2) -> DataFrame:
     """Every (word, neighbour) occurrence within ``window`` positions, inclusive frame."""
     _check_window(window)
-    lines = raw_tokens(spread(_passages(spark, folder)))
+    lines = raw_tokens(_passages(spark, folder))
     return pairs.neighbor_pairs(lines, "tokens", window, keep=("doc_id", "line_no"))
 
 
 def neighbor_pairs_half_open(spark: SparkSession, folder: str, window: int = 2) -> DataFrame:
     """Every (word, neighbour) occurrence in the half-open frame."""
     _check_window(window)
-    lines = raw_tokens(spread(_passages(spark, folder)))
+    lines = raw_tokens(_passages(spark, folder))
     return pairs.neighbor_pairs(lines, "tokens", window, half_open=True, keep=("doc_id", "line_no"))
 
 
@@ -222,7 +224,7 @@ RELATIVE_FREQUENCY_CLEAN_SQL = _frequency_sql(
 
 def word_top_neighbors(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Each word's three most frequent neighbours with their relative frequencies."""
-    return top_neighbors(pairs.relative_frequency(raw_pair_counts(_passages(spark, folder))), k)
+    return top_neighbors(raw_pair_counts(_passages(spark, folder)), k)
 
 
 WORD_TOP_NEIGHBORS_SQL = f"""

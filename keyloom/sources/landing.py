@@ -158,7 +158,7 @@ def scan_delimited(
         cols = list(schema)
     layout = Layout([(n, t.strip().lower()) for n, t in cols], exact=True, empties=empties, sep=sep)
     paths = [path] if isinstance(path, str) else list(path)
-    text = spark.read.option("recursiveFileLookup", "true").text(paths)
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
     fields = split_fields(F.col("value"), sep, empties)
     kept = text.select(fields.alias("__fields")).where(F.size("__fields") == len(layout.fields))
     return kept.select(*typed_fields(F.col("__fields"), layout))

@@ -20,11 +20,11 @@ WRITE_MODES = ("errorifexists", "error", "overwrite", "append", "ignore")
 def scan_text_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Every line of a file, a folder of files (searched recursively) or a list of paths, as ``value``.
 
-    Lines end at ``\\n`` (a ``\\r\\n`` pair is also accepted); empty and blank
-    lines give rows too.
+    Lines end at ``\\n`` only, so a carriage return stays part of its line; empty
+    and blank lines give rows too.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.option("recursiveFileLookup", "true").text(paths)
+    return spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
 
 
 def field_text(df: DataFrame, name: str, list_sep: str = ",") -> Column:

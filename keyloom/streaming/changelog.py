@@ -47,7 +47,7 @@ def start_changelog(
         batch.write.mode("overwrite").parquet(f"{root}/log/batch_id={batch_id}")
         if snapshot_every and (batch_id + 1) % snapshot_every == 0:
             schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in batch.schema.fields)
-            current = read_current(batch.sparkSession, root, schema, keys)
+            current = read_current(batch.sparkSession, root, schema, keys, before=batch_id)
             current.write.mode("overwrite").parquet(f"{root}/snapshots/upto={batch_id}")
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
@@ -55,17 +55,19 @@ def start_changelog(
     return writer.start()
 
 
-def read_current(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
+def read_current(spark: SparkSession, path: str, schema: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
     """The newest row of every key: the current aggregate table.
 
-    ``schema`` is the DDL of the published rows (keys and values).
+    ``schema`` is the DDL of the published rows (keys and values). With ``before``
+    only snapshots older than that micro-batch are read, so a replayed batch can
+    rewrite its own snapshot.
     """
     keys = list(keys)
     root = path.rstrip("/")
     if not path_exists(spark, f"{root}/log"):
         return spark.createDataFrame([], schema)
     log = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{root}/log")
-    snapshots = committed_numbers(spark, f"{root}/snapshots", "upto=")
+    snapshots = [n for n in committed_numbers(spark, f"{root}/snapshots", "upto=") if before is None or n < before]
     if snapshots:
         upto = snapshots[-1]
         base = spark.read.schema(schema).parquet(f"{root}/snapshots/upto={upto}").withColumn("batch_id", F.lit(upto).cast("bigint"))

@@ -89,10 +89,10 @@ def file_lines(files: DataFrame, content: str = "value", name: str = "file_name"
 
     A final line feed ends the last line rather than starting an empty one.
     """
-    pieces = F.split(F.col(content), "\n", -1)
-    exploded = files.select(F.col(name).alias("file_name"), F.col(content).alias("__all"), F.posexplode(pieces).alias("__pos", "line"))
-    trailing = F.col("__all").endswith("\n") & (F.col("__pos") == F.size(F.split(F.col("__all"), "\n", -1)) - 1)
-    return exploded.where(~trailing).select("file_name", (F.col("__pos") + 1).cast("int").alias("line_no"), "line")
+    text = F.col(content)
+    ended = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
+    exploded = files.select(F.col(name).alias("file_name"), F.posexplode(F.split(ended, "\n", -1)).alias("__pos", "line"))
+    return exploded.select("file_name", (F.col("__pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def start_file_ingest(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +18,17 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 
-def _rolling(values: pd.Series, history: list[float], period: int) -> tuple[pd.Series, list[float]]:
+def _rolling(values: pd.Series, history: list[float], period: int) -> tuple[np.ndarray, list[float]]:
     """Means of each value with up to ``period - 1`` predecessors (``history`` first),
-    and the last ``period - 1`` values to keep as state."""
-    seq = pd.concat([pd.Series(history, dtype="float64"), values.astype("float64")], ignore_index=True)
-    means = seq.rolling(period, min_periods=1).mean().iloc[len(history):]
-    keep = seq.iloc[len(seq) - (period - 1):].tolist() if period > 1 else []
-    return means, keep
+    and the last ``period - 1`` values to keep as state. NaN carries into every
+    mean that includes it, as in SQL."""
+    seq = np.concatenate([np.array(history, dtype="float64"), values.to_numpy("float64")])
+    total, count = np.zeros(len(seq)), np.zeros(len(seq))
+    for back in range(min(period, len(seq))):
+        total[back:] += seq[: len(seq) - back]
+        count[back:] += 1
+    keep = seq[max(len(seq) - (period - 1), 0) :].tolist() if period > 1 else []
+    return (total / count)[len(history) :], keep
 
 
 def moving_average_stream(
@@ -54,7 +59,7 @@ def moving_average_stream(
         means, keep = _rolling(pdf[value], history, period)
         state.update((keep,))
         out = pdf[[*keys, *carry]].copy()
-        out[name] = means.to_numpy()
+        out[name] = means
         yield out
 
     return rows.groupBy(*keys).applyInPandasWithState(

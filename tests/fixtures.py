@@ -1,18 +1,18 @@
-"""Small hand-built inputs with known answers (the classic sample rows, plus odd rows)."""
+"""Small hand-built inputs with known answers."""
 
 from __future__ import annotations
 
-USERS = [("u1", "UT"), ("u2", "GA"), ("u3", "CA"), ("u4", "CA"), ("u5", "GA"), ("u6", "GA")]
+USERS = [("u1", "TX"), ("u2", "NY"), ("u3", "OR"), ("u4", "OR"), ("u5", "NY"), ("u6", "WA")]
 TRANSACTIONS = [
-    ("t1", "p3", "u1", 3, 330.0),
-    ("t2", "p1", "u2", 1, 400.0),
-    ("t3", "p1", "u1", 3, 600.0),
-    ("t4", "p2", "u2", 10, 1000.0),
-    ("t5", "p4", "u4", 9, 90.0),
-    ("t6", "p1", "u1", 4, 120.0),
-    ("t7", "p4", "u1", 8, 160.0),
-    ("t8", "p4", "u5", 2, 40.0),
-    ("t9", "p6", "u8", 2, 50.0),
+    ("t1", "p2", "u1", 2, 75.0),
+    ("t2", "p5", "u3", 1, 20.5),
+    ("t3", "p2", "u2", 6, 12.0),
+    ("t4", "p2", "u1", 1, 31.0),
+    ("t5", "p3", "u9", 4, 8.0),
+    ("t6", "p5", "u1", 2, 64.0),
+    ("t7", "p7", "u5", 3, 99.0),
+    ("t8", "p5", "u5", 1, 45.0),
+    ("t9", "p7", "u1", 5, 27.0),
 ]
 PURCHASE_SCHEMA = "transaction_id string, product_id string, user_id string, quantity int, price double"
 BUYER_SCHEMA = "user_id string, location string, recorded_at timestamp_ntz"

@@ -61,13 +61,13 @@ def test_lines_shorter_than_a_pair(spark):
     assert words.short_lines_removed(lines).count() == 0
 
 
-def test_spread_leaves_streams_and_wide_inputs_alone(spark, tmp_path):
+def test_spread_deals_only_on_request(spark, tmp_path):
     from keyloom.operators.partitioning import spread
 
     stream = spark.readStream.schema("text string").parquet(str(tmp_path))
-    assert spread(stream) is stream
-    wide = spark.range(100).repartition(64)
-    assert spread(wide, 8) is wide
+    assert spread(stream, 4) is stream
+    one = spark.range(100).coalesce(1)
+    assert spread(one) is one
     assert spread(spark.range(10).coalesce(1), 4).rdd.getNumPartitions() == 4
 
 

@@ -31,23 +31,22 @@ def test_unique_and_known_locations(spark):
     p, b = purchases(spark), buyers(spark)
     got = {r.product_id: (r.locations, r.n_locations) for r in locations.locations_per_product(p, b).collect()}
     assert got == {
-        "p1": (["GA", "UT"], 2),
-        "p2": (["GA"], 1),
-        "p3": (["UT"], 1),
-        "p4": (["CA", "GA", "UT"], 3),
-        "p6": (["UNKNOWN"], 1),
+        "p2": (["NY", "TX"], 2),
+        "p3": (["UNKNOWN"], 1),
+        "p5": (["NY", "OR", "TX"], 3),
+        "p7": (["NY", "TX"], 2),
     }
     known = {r.product_id: r.n_locations for r in locations.known_locations_count(p, b).collect()}
-    assert known == {"p1": 2, "p2": 1, "p3": 1, "p4": 3}
+    assert known == {"p2": 2, "p5": 3, "p7": 2}
 
 
 def test_min_price_per_user_keeps_null_group(spark):
     got = {r.user_id: r.price for r in locations.cheapest_price_per_user(buyers(spark), purchases(spark)).collect()}
-    assert got == {"u1": 120.0, "u2": 400.0, "u3": None, "u4": 90.0, "u5": 40.0, "u6": None, None: 50.0}
+    assert got == {"u1": 27.0, "u2": 12.0, "u3": 20.5, "u4": None, "u5": 45.0, "u6": None, None: 8.0}
 
 
 def test_min_price_without_orphans_has_no_null_row(spark):
-    rows = [r for r in purchases(spark).collect() if r.user_id != "u8"]
+    rows = [r for r in purchases(spark).collect() if r.user_id != "u9"]
     got = locations.cheapest_price_per_user(buyers(spark), purchases(spark, rows)).collect()
     assert None not in {r.user_id for r in got}
 
@@ -130,4 +129,18 @@ def test_spend_does_not_depend_on_partitioning(spark):
     p = purchases(spark, rows)
     one = sorted(tuple(r) for r in locations.spend_by_location(p.coalesce(1), buyers(spark)).collect())
     many = sorted(tuple(r) for r in locations.spend_by_location(p.repartition(13), buyers(spark)).collect())
-    assert one == many
+    assert [r[:3] for r in one] == [r[:3] for r in many]
+    assert [r[3] for r in one] == pytest.approx([r[3] for r in many])
+
+
+def test_spend_counts_tiny_huge_and_nan_prices(spark):
+    p = purchases(spark, [(f"t{i}", "p", "u1", 1, 4e-11) for i in range(1000)] + [("h", "p", "u2", 2, 1e30), ("n", "p", "u3", 1, float("nan"))])
+    spend = {r.location: r.spend for r in locations.spend_by_location(p, buyers(spark)).collect()}
+    assert spend["TX"] == pytest.approx(4e-8) and spend["NY"] == 2e30 and spend["OR"] != spend["OR"]
+
+
+def test_left_join_pushes_filters_to_the_scan(spark, tmp_path):
+    purchases(spark).write.parquet(str(tmp_path / "p"))
+    joined = locations.attach_locations(spark.read.parquet(str(tmp_path / "p")), buyers(spark)).where("product_id = 'p2'")
+    plan = joined.select("product_id", "location")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(product_id,p2)" in plan and "ReadSchema: struct<product_id:string,user_id:string>" in plan

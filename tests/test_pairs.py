@@ -79,8 +79,8 @@ def test_clean_pairs_drop_emptied_tokens(spark):
 
 
 def test_top_neighbors(spark):
-    freq = pairs.relative_frequency(counts(spark))
-    got = [(r.word, r.rank, r.neighbor) for r in words.top_neighbors(freq, 1).orderBy("word").collect()]
+    found = counts(spark)
+    got = [(r.word, r.rank, r.neighbor) for r in words.top_neighbors(found, 1).orderBy("word").collect()]
     assert got == [("a", 1, "b"), ("b", 1, "a"), ("c", 1, "a")]
 
 

@@ -1,14 +1,13 @@
-"""Temperature jobs on the classic 14 sample readings, plus a month that tells numeric from text order."""
+"""Temperature jobs on a few readings, plus a month that tells numeric from text order."""
 
 from __future__ import annotations
 
 from keyloom.plans import temperatures
 
 READINGS = [
-    ("2000", "11", "01", 20), ("2000", "11", "07", 30), ("2000", "11", "24", -40),
-    ("2000", "12", "04", 10), ("2000", "12", "02", -20),
-    ("2012", "12", "21", 30), ("2012", "12", "22", -20), ("2012", "12", "23", 60), ("2012", "12", "24", 70), ("2012", "12", "25", 10),
-    ("2013", "01", "22", 80), ("2013", "01", "23", 90), ("2013", "01", "24", 70), ("2013", "01", "20", -10),
+    ("2004", "03", "02", 11), ("2004", "03", "15", -7), ("2004", "03", "30", 4),
+    ("2004", "10", "05", 19), ("2004", "10", "28", 2),
+    ("2017", "06", "01", 25), ("2017", "06", "09", 31), ("2017", "06", "10", 18), ("2017", "06", "22", 25),
 ]
 
 
@@ -18,7 +17,7 @@ def readings(spark, rows):
 
 def test_monthly_sorted_golden(spark):
     got = dict(temperatures.sorted_temperatures(readings(spark, READINGS)).collect())
-    assert got == {"200011": "-40,20,30", "200012": "-20,10", "201212": "-20,10,30,60,70", "201301": "-10,70,80,90"}
+    assert got == {"200403": "-7,4,11", "200410": "2,19", "201706": "18,25,25,31"}
 
 
 def test_numeric_order_nulls_and_unpadded_months(spark):
