@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from keyloom.operators import merge
 from keyloom.sources.tables import SCHEMAS, read_table
@@ -15,15 +16,21 @@ def merge_buyers(spark: SparkSession, target: str, buyers: DataFrame) -> int:
     return merge.upsert(spark, target, rows, ["user_id"], ["recorded_at", "location"])
 
 
+def merge_history(spark: SparkSession, target: str, buyers: DataFrame) -> int:
+    """Upsert dated buyer rows: per user id and time the greatest location wins, null lowest."""
+    rows = buyers.select("user_id", "location", "recorded_at")
+    return merge.upsert(spark, target, rows, ["user_id", "recorded_at"], ["location"])
+
+
 def merge_purchases(spark: SparkSession, target: str, purchases: DataFrame) -> int:
     """Upsert purchases keyed by transaction id; repeated or re-sent transactions collapse to one whole row."""
     rows = purchases.select("transaction_id", "product_id", "user_id", "quantity", "price")
     return merge.upsert(spark, target, rows, ["transaction_id"])
 
 
-def buyer_latest_location_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """All buyers merged into a new keyed table; the table's current rows."""
-    target = new_folder(spark, "buyers-current")
+def buyer_latest_location_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """All buyers merged into the keyed table at ``target`` (a new one by default); its current rows."""
+    target = target or new_folder(spark, "buyers-current")
     merge_buyers(spark, target, read_table(spark, folder, "buyers"))
     return merge.read_keyed_table(spark, target, SCHEMAS["buyers"])
 
@@ -35,8 +42,42 @@ SELECT user_id, location, recorded_at FROM (
 """
 
 
-def purchases_dedup_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """All purchases merged into a new table keyed by transaction id; the table's current rows."""
-    target = new_folder(spark, "purchases-by-transaction")
+def purchases_dedup_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """All purchases merged into the table at ``target``, keyed by transaction id (a new one by default); its current rows."""
+    target = target or new_folder(spark, "purchases-by-transaction")
     merge_purchases(spark, target, read_table(spark, folder, "purchases"))
     return merge.read_keyed_table(spark, target, SCHEMAS["purchases"])
+
+
+def location_stays(rows: DataFrame) -> DataFrame:
+    """Stays ``(user_id, location, valid_from, valid_to)`` from ``(user_id, location, recorded_at)``.
+
+    Of a user's rows at one time the greatest location counts (null lowest).
+    Neighbouring rows with one location are one stay; the last stay is open.
+    """
+    at = rows.groupBy("user_id", "recorded_at").agg(F.max(F.struct("location")).alias("at"))
+    by_time = Window.partitionBy("user_id").orderBy("recorded_at")
+    moved = at.withColumn("before", F.lag("at").over(by_time)).where("before is null or not (at.location <=> before.location)")
+    return moved.select("user_id", "at.location", F.col("recorded_at").alias("valid_from"), F.lead("recorded_at").over(by_time).alias("valid_to"))
+
+
+def buyer_location_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Where each buyer lived and when, after merging all buyers rows into ``target``.
+
+    ``target`` is a keyed table of the distinct dated rows, which later runs add to;
+    a late row corrects the stays around it, and a rerun changes nothing. Without
+    a ``target`` the history starts anew.
+    """
+    target = target or new_folder(spark, "buyer-history")
+    merge_history(spark, target, read_table(spark, folder, "buyers"))
+    return location_stays(merge.read_keyed_table(spark, target, SCHEMAS["buyers"]))
+
+
+BUYER_LOCATION_HISTORY_SQL = """
+WITH dated AS (
+  SELECT user_id, recorded_at, max(location) AS location FROM buyers GROUP BY 1, 2),
+moved AS (
+  SELECT *, lag(location) OVER w AS before, row_number() OVER w AS n FROM dated WINDOW w AS (PARTITION BY user_id ORDER BY recorded_at))
+SELECT user_id, location, recorded_at AS valid_from, lead(recorded_at) OVER (PARTITION BY user_id ORDER BY recorded_at) AS valid_to
+FROM moved WHERE n = 1 OR location IS DISTINCT FROM before
+"""

@@ -7,7 +7,7 @@ out of per-month results; sentinel values such as 9999 are ordinary numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.parse import year_month_key as year_month
@@ -113,3 +113,36 @@ def approx_monthly_median_temperature(spark: SparkSession, folder: str, accuracy
     return keyed.groupBy("year_month").agg(
         F.percentile_approx("temperature", 0.5, accuracy).cast("int").alias("median_est")
     )
+
+
+def monthly_curve(readings: DataFrame, period: int = 3) -> DataFrame:
+    """Each station's monthly mean temperature and the mean of up to ``period`` months ending there.
+
+    Months go by calendar, so ``3`` and ``03`` are one month. Failed readings (null,
+    9999, -9999) and rows without a proper year and month are left out; months
+    without readings are skipped.
+    """
+    if not isinstance(period, int) or period < 1:
+        raise ValueError(f"period must be a positive integer, got {period!r}")
+    proper = F.col("year").rlike("^[0-9]{4}\\z") & F.col("month").rlike("^(0?[1-9]|1[0-2])\\z")
+    valid = readings.where(proper & F.col("temperature").isNotNull() & ~F.col("temperature").isin(9999, -9999))
+    months = valid.groupBy("station", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+    means = months.agg(F.avg("temperature").alias("mean_temp"))
+    recent = Window.partitionBy("station").orderBy("year", "month").rowsBetween(1 - period, 0)
+    return means.withColumn("moving_avg", F.avg("mean_temp").over(recent))
+
+
+def monthly_temperature_moving_average(spark: SparkSession, folder: str, period: int = 3) -> DataFrame:
+    """Each station's temperature curve, smoothed over ``period`` months."""
+    return monthly_curve(_readings(spark, folder), period)
+
+
+MONTHLY_TEMPERATURE_MOVING_AVERAGE_SQL = """
+WITH means AS (
+  SELECT station, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, avg(temperature) AS mean_temp
+  FROM readings
+  WHERE regexp_full_match(year, '[0-9]{4}') AND regexp_full_match(month, '0?[1-9]|1[0-2]')
+    AND temperature NOT IN (9999, -9999)
+  GROUP BY 1, 2, 3)
+SELECT *, avg(mean_temp) OVER (PARTITION BY station ORDER BY year, month ROWS 2 PRECEDING) AS moving_avg FROM means
+"""
