@@ -2,6 +2,7 @@
 
     python -m keyloom --list
     python -m keyloom unique_locations_per_product /data/tables /data/out/locations
+    python -m keyloom top_n_by_sum /data/tables /data/out/top --set n=25
     spark-submit --master yarn keyloom/__main__.py relative_frequency /data/tables /data/out/rf
 
 The result is written as Parquet (``--format`` also accepts ``json`` and
@@ -41,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?", help="folder holding the input tables")
     parser.add_argument("output", nargs="?", help="folder to write the result to (must not exist)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job; may repeat")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
@@ -54,10 +56,20 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; use --list")
 
+    kinds = {n: type(p.default) for n, p in inspect.signature(registry[args.job]).parameters.items() if p.default is not p.empty}
+    options = dict(pair.partition("=")[::2] for pair in args.set)
+    if unknown := sorted(options.keys() - kinds):
+        parser.error(f"{args.job} has no parameter {', '.join(unknown)}; it takes {sorted(kinds) or 'none'}")
+    read = {int: int, float: float, bool: lambda v: v.lower() == "true"}
+    try:
+        options = {n: read.get(kinds[n], str)(v) for n, v in options.items()}
+    except ValueError as problem:
+        parser.error(str(problem))
+
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"keyloom-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.folder)
+    result = registry[args.job](spark, args.folder, **options)
     result.write.format(args.format).save(args.output)
     return 0
 

@@ -48,9 +48,9 @@ FROM weights WHERE weight IS NOT NULL GROUP BY key
 """
 
 
-def top_n_by_sum(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten keys with the largest total weight, ties by key."""
-    return ordering.top_n_by_sum(_weights(spark, folder), "key", "weight", 10)
+def top_n_by_sum(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` keys with the largest total weight, ties by key."""
+    return ordering.top_n_by_sum(_weights(spark, folder), "key", "weight", n)
 
 
 TOP_N_BY_SUM_SQL = """
@@ -60,9 +60,9 @@ ORDER BY rank LIMIT 10
 """
 
 
-def bottom_n_by_sum(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten keys with the smallest total weight, ties by key, equal totals kept apart."""
-    return ordering.bottom_n_by_sum(_weights(spark, folder), "key", "weight", 10)
+def bottom_n_by_sum(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` keys with the smallest total weight, ties by key, equal totals kept apart."""
+    return ordering.bottom_n_by_sum(_weights(spark, folder), "key", "weight", n)
 
 
 BOTTOM_N_BY_SUM_SQL = """
@@ -72,9 +72,9 @@ ORDER BY rank LIMIT 10
 """
 
 
-def top_n_distinct_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The twelve highest distinct weights, each with the greatest key carrying it."""
-    return ordering.top_n_distinct_scores(_weights(spark, folder), "key", "weight", 12)
+def top_n_distinct_scores(spark: SparkSession, folder: str, n: int = 12) -> DataFrame:
+    """The ``n`` highest distinct weights, each with the greatest key carrying it."""
+    return ordering.top_n_distinct_scores(_weights(spark, folder), "key", "weight", n)
 
 
 TOP_N_DISTINCT_SCORES_SQL = """

@@ -63,12 +63,12 @@ def raw_pair_counts(lines: DataFrame, window: int = 2, half_open: bool = False,
     return pairs.pair_counts(pairs.word_pairs(tokens, "tokens", window, half_open))
 
 
-def clean_pair_counts(lines: DataFrame, window: int = 2, text: str = "text", partitions: int | None = None) -> DataFrame:
+def clean_pair_counts(lines: DataFrame, window: int = 2, half_open: bool = False, text: str = "text", partitions: int | None = None) -> DataFrame:
     """``(word, neighbor, n)`` over clean tokens of lines with at least two pieces,
     pairs with an emptied word or neighbour dropped; lines are first dealt over ``partitions`` if given."""
     _check_window(window)
     tokens = clean_line_tokens(spread(lines.select(text), partitions), text, min_tokens=2).select("tokens")
-    found = pairs.word_pairs(tokens, "tokens", window).where((F.col("word") != "") & (F.col("neighbor") != ""))
+    found = pairs.word_pairs(tokens, "tokens", window, half_open).where((F.col("word") != "") & (F.col("neighbor") != ""))
     return pairs.pair_counts(found)
 
 
@@ -206,20 +206,37 @@ def relative_frequency_half_open(spark: SparkSession, folder: str, window: int =
 RELATIVE_FREQUENCY_HALF_OPEN_SQL = _frequency_sql(NEIGHBOR_PAIRS_HALF_OPEN_SQL)
 
 
-def relative_frequency_clean(spark: SparkSession, folder: str, window: int = 2) -> DataFrame:
-    """Relative frequencies over clean tokens, written as text into a replaced output folder."""
+def relative_frequency_clean(
+    spark: SparkSession, folder: str, window: int = 2, half_open: bool = False, out: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """Relative frequencies over clean tokens, also written as text lines.
+
+    The lines go to the folder ``out``, by default a new one. Whether they replace
+    what it held is up to ``mode``, Spark's save mode.
+    """
     _check_window(window)
-    result = materialize(pairs.relative_frequency(clean_pair_counts(_passages(spark, folder), window)), "relative_frequency_clean")
-    write_frequencies(result, new_folder(spark, "relative_frequency_clean_text"), mode="overwrite")
+    counts = clean_pair_counts(_passages(spark, folder), window, half_open)
+    result = materialize(pairs.relative_frequency(counts), "relative_frequency_clean")
+    write_frequencies(result, out or new_folder(spark, "relative_frequency_clean_text"), mode)
     return result
 
 
-RELATIVE_FREQUENCY_CLEAN_SQL = _frequency_sql(
-    f"""SELECT word, neighbor FROM ({_pairs_sql(
-        f"(CASE WHEN len(list_filter(string_split(text, ' '), lambda x: x <> '')) >= 2 THEN {CLEAN_TOKENS_SQL_EXPR} "
-        "ELSE CAST([] AS VARCHAR[]) END)",
-        "least(pos + 2, len(tok) - 1) + 1")}) WHERE word <> '' AND neighbor <> ''"""
-)
+def _clean_sql(upper: str) -> str:
+    tokens = f"(CASE WHEN len(list_filter(string_split(text, ' '), lambda x: x <> '')) >= 2 THEN {CLEAN_TOKENS_SQL_EXPR} ELSE CAST([] AS VARCHAR[]) END)"
+    return _frequency_sql(f"SELECT word, neighbor FROM ({_pairs_sql(tokens, upper)}) WHERE word <> '' AND neighbor <> ''")
+
+
+RELATIVE_FREQUENCY_CLEAN_SQL = _clean_sql("least(pos + 2, len(tok) - 1) + 1")
+
+
+def relative_frequency_clean_half_open(
+    spark: SparkSession, folder: str, window: int = 2, out: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """Relative frequencies over clean tokens and the half-open frame, also written as text lines."""
+    return relative_frequency_clean(spark, folder, window, True, out, mode)
+
+
+RELATIVE_FREQUENCY_CLEAN_HALF_OPEN_SQL = _clean_sql("least(pos + 2, len(tok) - 1)")
 
 
 def word_top_neighbors(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
