@@ -67,7 +67,7 @@ class BytePairs:
         self.strings |= {i: s.encode() for s, i in self.special.items()}
         self._split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self._names = {str(i): s for i, s in self.strings.items()}
-        self._known = _Remembered(lambda piece: ",".join(map(str, self.merge(piece.encode("utf-8", "surrogatepass")))), remember)
+        self._known = Remembered(lambda piece: ",".join(map(str, self.merge(piece.encode("utf-8", "surrogatepass")))), remember)
 
     def merge(self, piece: bytes) -> list[int]:
         """The tokens of one piece, merged in order of rank, leftmost first among equals."""
@@ -118,7 +118,7 @@ class BytePairs:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
-class _Remembered(dict):
+class Remembered(dict):
     """A function's results by argument; forgets all of them at ``limit``."""
 
     def __init__(self, function, limit: int):
@@ -132,7 +132,7 @@ class _Remembered(dict):
         return value
 
 
-def _read_definition(path: str | None) -> str:
+def read_definition(path: str | None) -> str:
     """The vocabulary file's text. It is read where the job is planned and travels with the tasks."""
     with open(path or default_vocabulary(), encoding="utf-8") as file:
         return file.read()
@@ -151,7 +151,7 @@ def encode_texts(df: DataFrame, text_col: str = "text", vocabulary: str | None =
     back. Input columns with these names are replaced. ``vocabulary`` is the path
     of the JSON file; without it `default_vocabulary` is used.
     """
-    definition = _read_definition(vocabulary)
+    definition = read_definition(vocabulary)
     added = {"token_ids": ArrayType(IntegerType())} | ({"decoded": StringType()} if decoded else {})
     kept = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in added or c == text_col])
 
@@ -174,7 +174,7 @@ def encode_texts(df: DataFrame, text_col: str = "text", vocabulary: str | None =
 
 def decode_tokens(df: DataFrame, ids_col: str = "token_ids", vocabulary: str | None = None) -> DataFrame:
     """``df`` with ``decoded``, the text of the tokens in ``ids_col``; null counts as no tokens."""
-    definition = _read_definition(vocabulary)
+    definition = read_definition(vocabulary)
 
     @F.pandas_udf("string")
     def texts(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -187,7 +187,7 @@ def decode_tokens(df: DataFrame, ids_col: str = "token_ids", vocabulary: str | N
 
 def round_trips(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str | None = None) -> DataFrame:
     """``(id, n_tokens, ids_sha256, decoded_sha256)`` of every row: digests of its tokens and of their decoded text."""
-    definition = _read_definition(vocabulary)
+    definition = read_definition(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = pairs_of(definition)

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.bpe import BytePairs, _read_definition, _Remembered
+from keyloom.llm.bpe import BytePairs, read_definition, Remembered
 from keyloom.llm.corpus import read_corpus, whole_text
 
 # Kinds of characters: blank, other white space, letters (those that contractions
@@ -137,7 +137,7 @@ class PieceCounter:
         self.pairs, self.max_states = pairs, max_states
         self.tokens = {s: i for i, s in pairs.strings.items() if i not in special}
         self.begun = {s[:k] for s in self.tokens for k in range(1, len(s))}
-        self.fits = _Remembered(self._fits, 200_000)
+        self.fits = Remembered(self._fits, 200_000)
         self._reset()
 
     def _reset(self) -> None:
@@ -178,7 +178,7 @@ class TokenCounter:
     def __init__(self, definition: str, remember: int = 500_000):
         self.pairs = BytePairs(definition)
         self.pieces = PieceCounter(self.pairs)
-        self.known = _Remembered(lambda piece: self.pieces.count(piece.encode("utf-8", "surrogatepass")), remember)
+        self.known = Remembered(lambda piece: self.pieces.count(piece.encode("utf-8", "surrogatepass")), remember)
 
     def count(self, texts: list[str]) -> list[int]:
         """The number of tokens of each text."""
@@ -224,7 +224,7 @@ def count_tokens(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     ``vocabulary`` is the path of a byte-level BPE file (see `keyloom.llm.bpe`).
     """
-    definition = _read_definition(vocabulary)
+    definition = read_definition(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = counter_of(definition)
