@@ -146,13 +146,24 @@ def coalesce_join_key(df: DataFrame, left: str, right: str, name: str = "user")
 
 
 def sql_over_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
-    """Register each DataFrame as a temporary view under its keyword name and run ``sql``.
+    """Run ``sql`` with each DataFrame visible as a temporary view under its keyword name.
 
-    The result is an ordinary DataFrame and composes with further DataFrame calls.
+    The names last for this call only; a view that the session already has under
+    one of them is there again afterwards. The result is an ordinary DataFrame and
+    composes with further DataFrame calls.
     """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    catalog = spark.catalog
+    before = {n: spark.table(n) for n in tables if catalog.tableExists(n) and catalog.getTable(n).isTemporary}
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(sql)
+    finally:
+        for name in tables:
+            if name in before:
+                before[name].createOrReplaceTempView(name)
+            else:
+                catalog.dropTempView(name)
 
 
 def share_of_group(df: DataFrame, keys: Sequence[str], value: str, total: str = "total", share: str = "share") -> DataFrame:

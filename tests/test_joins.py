@@ -107,6 +107,14 @@ def test_sql_over_views_composes(spark):
     assert dict(out.where(F.col("n") > 2).collect()) == {"u1": 4}
 
 
+def test_sql_over_views_leaves_the_sessions_views_alone(spark):
+    spark.range(3).createOrReplaceTempView("mine")
+    out = joins.sql_over_views(spark, "SELECT m.user_id FROM mine m JOIN other o ON m.user_id = o.user_id", mine=purchases(spark), other=buyers(spark))
+    assert spark.table("mine").count() == 3 and not spark.catalog.tableExists("other")
+    assert out.count() == 8
+    spark.catalog.dropTempView("mine")
+
+
 @pytest.mark.parametrize("split", [None, "left", "right"])
 def test_full_outer_join_split_forms_agree(spark, split):
     # Made-up rows: null keys on both sides, a hot key, repeated rows, keys on one side only.
