@@ -63,8 +63,11 @@ def new_product_locations(purchases: DataFrame, buyers: DataFrame, default: str
     pairs seen so far in the state store -- the per-product location sets --
     so only new pairs are emitted (append mode).
     """
-    dim = buyers.select(F.col("user_id").alias("__uid"), "location").distinct()
-    located = purchases.select("product_id", "user_id").join(dim, F.col("user_id") == F.col("__uid"), "left_outer")
+    dim = buyers.select(F.col("user_id").alias("__uid"), "location", F.lit(0).cast("bigint").alias("__zero")).distinct()
+    # Null users match nobody; the second key spreads them over tasks by product.
+    spread = F.when(F.col("user_id").isNull(), F.xxhash64("product_id")).otherwise(F.lit(0).cast("bigint")).alias("__spread")
+    met = (F.col("user_id") == F.col("__uid")) & (F.col("__spread") == F.col("__zero"))
+    located = purchases.select("product_id", "user_id", spread).join(dim, met, "left_outer")
     located = located.select("product_id", F.coalesce("location", F.lit(default)).alias("location"))
     return located.dropDuplicates(["product_id", "location"])
 
