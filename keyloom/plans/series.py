@@ -52,8 +52,8 @@ def series_moving_average(spark: SparkSession, folder: str, period: int = 3, chu
     """Moving average of each named series over its last ``period`` points in time order.
 
     Points are first reduced to one per ``(name, time)``, the last-arrived value
-    winning; the window then runs per ``(name, time chunk of chunk_width)``
-    so that a long series spreads over many tasks.
+    winning; a long series is cut between time spans of ``chunk_width`` and so
+    spreads over many tasks.
     """
     if not isinstance(period, int) or period < 1:
         raise ValueError(f"period must be a positive integer, got {period!r}")

@@ -75,13 +75,13 @@ POINTS = st.lists(
 
 
 @SETTINGS
-@given(POINTS, st.integers(min_value=1, max_value=4), st.integers(min_value=1, max_value=20))
-def test_chunked_moving_average_matches_brute_force(spark, points, period, width):
+@given(POINTS, st.integers(min_value=1, max_value=4), st.integers(min_value=1, max_value=20), st.integers(min_value=1, max_value=8))
+def test_chunked_moving_average_matches_brute_force(spark, points, period, width, chunk_rows):
     df = spark.createDataFrame(
         [(k, t, None if v is None else float(v)) for k, t, v in points], "key string, t long, value double"
     )
     chunk = F.floor(F.col("t") / F.lit(width))
-    got = {(r.key, r.t): r.moving_avg for r in series.moving_average(df, "key", ["t"], "value", period, chunk=chunk).collect()}
+    got = {(r.key, r.t): r.moving_avg for r in series.moving_average(df, "key", ["t"], "value", period, chunk=chunk, chunk_rows=chunk_rows).collect()}
     expected = {}
     for key in {"a", "b"}:
         seq = sorted((t, v) for k, t, v in points if k == key and v is not None)

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyloom.operators import merge
 from keyloom.plans import tables
@@ -137,3 +138,15 @@ def test_upsert_survives_a_failed_merge(spark):
     assert merge.upsert(spark, target, spark.createDataFrame([("a", 2), ("b", 1)], schema), ["k"], ["v"]) == 3
     assert {tuple(r) for r in merge.read_keyed_table(spark, target, schema).collect()} == {("a", 2), ("b", 1)}
     assert merge.committed_versions(spark, target) == [1, 3]
+
+
+def test_upsert_rewrites_only_the_parts_it_touches(spark):
+    target = os.path.join(scratch(), "t")
+    merge.upsert(spark, target, spark.range(500).select("id", F.lit(0).alias("v")), ["id"], ["v"], parts=8)
+    merge.upsert(spark, target, spark.createDataFrame([(7, 1)], "id long, v int"), ["id"], ["v"], parts=3)
+    folders = [sorted(os.listdir(os.path.join(target, v, "key_parts=8"))) for v in ("v=00000001", "v=00000002")]
+    assert len(folders[0]) == 8 and len(folders[1]) == 1
+    got = {r.id: r.v for r in merge.read_keyed_table(spark, target, "id long, v int").collect()}
+    assert got == {i: int(i == 7) for i in range(500)}
+    merge.upsert(spark, target, spark.createDataFrame([], "id long, v int"), ["id"], ["v"])
+    assert merge.read_keyed_table(spark, target, "id long, v int").count() == 500
