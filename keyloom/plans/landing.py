@@ -56,6 +56,15 @@ def filter_field_count(spark: SparkSession, folder: str) -> DataFrame:
     return landing.field_count_filter(landed(spark, folder, "purchases"), 5)
 
 
+def landed_files_daily_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Loads the landed files of every kind into ``target`` and reports per day and kind what it then holds.
+
+    Files that ``target`` already has add nothing. Without a ``target`` the load starts anew.
+    """
+    folders = landing.load_lines(spark, read_table(spark, folder, "landed_lines"), target or new_folder(spark, "daily-load"))
+    return landing.load_report(spark, folders)
+
+
 # Reference statements. Java-style splitting: with trailing empty fields dropped,
 # an empty line has one field and a line of separators none.
 _FIELDS_DROP_TRAILING = """(CASE WHEN line = '' THEN ['']
@@ -107,3 +116,18 @@ FILTER_FIELD_COUNT_SQL = f"""
 SELECT file_name, line_no, line FROM landed_lines
 WHERE kind = 'purchases' AND len({_FIELDS_DROP_TRAILING}) = 5
 """
+
+LANDED_FILES_DAILY_LOAD_SQL = f"""
+WITH split AS (SELECT kind, file_name, {_FIELDS_DROP_TRAILING} AS f, {_FIELDS_KEEP} AS g FROM landed_lines),
+checked AS (
+  SELECT kind, file_name, string_split(file_name, '/')[3] AS landed_on, coalesce(CASE kind
+    WHEN 'purchases' THEN len(f) = 5 AND {_INT.format(f="f[4]")} IS NOT NULL AND {_DOUBLE.format(f="f[5]")} IS NOT NULL
+    WHEN 'buyers' THEN len(f) = 2
+    WHEN 'readings' THEN len(g) = 4 AND {_INT.format(f="g[4]")} IS NOT NULL
+    WHEN 'weights' THEN len(g) >= 2 AND {_INT.format(f="g[2]")} IS NOT NULL
+    WHEN 'series' THEN len(g) >= 3 AND {_INT.format(f="g[2]")} IS NOT NULL AND {_INT.format(f="g[3]")} IS NOT NULL
+    END, false) AS valid FROM split)
+SELECT kind, landed_on, count(DISTINCT file_name) AS n_files, count(*) AS n_lines,
+       count(*) FILTER (valid) AS n_valid, count(*) FILTER (NOT valid) AS n_refused
+FROM checked GROUP BY 1, 2
+"""

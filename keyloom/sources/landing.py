@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.parse import parse_finite_double, parse_int
 from keyloom.functions.text import split_fields
+from keyloom.sources.workspace import path_exists
 
 LINE_COLUMNS = ["file_name", "line_no", "line"]
 
@@ -80,7 +81,7 @@ def check_lines(lines: DataFrame, layout: Layout, line: str = "line") -> DataFra
     n = len(layout.fields)
     count_ok = F.size(fields) == n if layout.exact else F.size(fields) >= n
     typed = lines.select("*", fields.alias("__fields")).select("*", *typed_fields(F.col("__fields"), layout))
-    reason = F.when(~count_ok, F.lit("field_count"))
+    reason = F.when(~F.coalesce(count_ok, F.lit(False)), F.lit("field_count"))  # a null line has no fields
     for name, typ in layout.fields:
         if typ != "string":
             reason = reason.when(F.col(name).isNull(), F.lit(f"bad_{name}"))
@@ -134,6 +135,47 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, kind: str, path: str, mo
     return read_valid(spark, path, layout)
 
 
+def load_lines(spark: SparkSession, lines: DataFrame, target: str) -> dict[str, str]:
+    """Append landed lines of every kind to the landing folders ``target/<kind>``; returns the folders by kind.
+
+    ``lines`` has ``file_name, kind, line_no, line``. Lines that a folder already
+    holds, by file and line number, are left out, so that loading a file again, also
+    after a load that broke off, adds nothing twice. Lines of a kind without a
+    layout are quarantined in ``target/other`` with the reason ``unknown_kind``.
+    """
+    folders = {kind: f"{target.rstrip('/')}/{kind}" for kind in [*LAYOUTS, "other"]}
+    for kind, path in folders.items():
+        layout = LAYOUTS.get(kind, Layout([]))
+        if kind in LAYOUTS:
+            rows = landing_rows(check_lines(lines.where(F.col("kind") == kind), layout), layout)
+        else:
+            unknown = lines.where(~F.coalesce(F.col("kind").isin(*LAYOUTS), F.lit(False)))
+            rows = unknown.select("file_name", "line_no", "line", F.lit("unknown_kind").alias("reason"), F.lit("quarantine").alias("outcome"), "kind")
+        if path_exists(spark, path):
+            loaded = spark.read.schema("file_name string, line_no int").parquet(path)
+            seen = loaded.select(F.col("file_name").alias("__file"), F.col("line_no").alias("__no"))
+            rows = rows.join(seen, F.expr("file_name <=> __file and line_no <=> __no"), "left_anti")
+        rows.write.mode("append").partitionBy("outcome").parquet(path)
+    return folders
+
+
+def load_report(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Files, lines, valid and refused lines per kind and landing day in the folders of `load_lines`.
+
+    The day is the third part of the file name's path, null where there is none.
+    """
+    loaded = None
+    for kind, path in folders.items():
+        named = "kind string" if kind == "other" else "reason string"
+        rows = spark.read.schema(f"file_name string, outcome string, {named}").parquet(path)
+        rows = rows.select(F.col("kind") if kind == "other" else F.lit(kind).alias("kind"), "file_name", "outcome")
+        loaded = rows if loaded is None else loaded.unionByName(rows)
+    valid = F.col("outcome") == "valid"
+    return loaded.groupBy("kind", F.get(F.split("file_name", "/"), F.lit(2)).alias("landed_on")).agg(
+        F.count_distinct("file_name").alias("n_files"), F.count("*").alias("n_lines"), F.count_if(valid).alias("n_valid"), F.count_if(~valid).alias("n_refused")
+    )
+
+
 def field_count_filter(lines: DataFrame, n: int, sep: str = ",", empties: str = "drop_trailing", line: str = "line") -> DataFrame:
     """Lines with exactly ``n`` fields after splitting; columns unchanged."""
     if not isinstance(n, int) or n < 0:
