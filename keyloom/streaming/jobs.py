@@ -8,15 +8,19 @@ read the maintained result as an ordinary DataFrame.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyloom.functions.parse import parse_epoch_millis
 from keyloom.functions.text import whitespace_tokens
 from keyloom.operators import pairs
 from keyloom.operators.ordering import ranked_limit
 from keyloom.sources import landing
 from keyloom.streaming import changelog
+from keyloom.streaming.moving_average import arrived_late, event_time_average_updates
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -84,6 +88,36 @@ def current_location_reach(spark: SparkSession, path: str, n: int = 10) -> DataF
     return ranked_limit(counts, [F.col("n_locations").desc(), F.col("product_id").asc()], n)
 
 
+# ------------------------------------------------------------- late quotes
+
+
+def quotes_by_lateness(quotes: DataFrame, lateness: timedelta = timedelta(hours=6)) -> tuple[DataFrame, DataFrame]:
+    """Priced quotes with a valid time, with ``event_ms``: those that arrived in time, and the late ones."""
+    valid = quotes.withColumn("event_ms", parse_epoch_millis("quote_time")).where("event_ms is not null and price is not null")
+    late = arrived_late("event_ms", "arrived_at", lateness)
+    return valid.where(~late), valid.where(late)
+
+
+def start_event_time_average(
+    quotes: DataFrame, path: str, checkpoint: str, period: int = 3, lateness: timedelta = timedelta(hours=6), **trigger
+) -> list[StreamingQuery]:
+    """Keep each symbol's moving average right in event-time order; late quotes go to ``path/late``.
+
+    The averages are published as a changelog, which `current_event_time_average` reads.
+    """
+    in_time, late = quotes_by_lateness(quotes, lateness)
+    updates = event_time_average_updates(in_time, "symbol", "event_ms", "quote_id", "price", "arrived_at", lateness, period)
+    return [
+        changelog.start_changelog(updates, f"{path}/averages", f"{checkpoint}/averages", **trigger),
+        start_append(late, f"{path}/late", f"{checkpoint}/late", **trigger),
+    ]
+
+
+def current_event_time_average(spark: SparkSession, path: str) -> DataFrame:
+    """``(quote_id, symbol, moving_avg)``: the newest average of every quote in time."""
+    return changelog.read_current(spark, f"{path}/averages", "quote_id bigint, symbol string, moving_avg double", ["quote_id"])
+
+
 # ------------------------------------------------------------- file ingestion
 
 

@@ -4,18 +4,22 @@ State per key holds only the last ``period - 1`` values, so it stays constant
 in size however long the stream runs. Values of one key must arrive in order
 across micro-batches; inside a micro-batch they are sorted by ``order_by``.
 Each output row is final when emitted (append mode) and never revised.
+
+`event_time_average_updates` orders by event time instead. Values may then arrive
+out of order, up to a stated lateness, and averages given out before are corrected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 
 def _rolling(values: pd.Series, history: list[float], period: int) -> tuple[np.ndarray, list[float]]:
@@ -65,3 +69,41 @@ def moving_average_stream(
     return rows.groupBy(*keys).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
+
+
+def arrived_late(event_ms: str, arrived: str, lateness: timedelta) -> Column:
+    """Whether ``arrived`` (a timestamp without zone) is over ``lateness`` after ``event_ms`` on the same clock."""
+    event = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=(F.col(event_ms) / 1000).cast("decimal(18,6)"))
+    return F.col(arrived) > event + F.lit(lateness)
+
+
+def event_time_average_updates(
+    stream: DataFrame, key: str, event_ms: str, id_col: str, value: str, arrived: str, lateness: timedelta, period: int, name: str = "moving_avg"
+) -> DataFrame:
+    """New and corrected rows ``(id_col, key, name)`` of the moving average in the order of event time, then id (update mode).
+
+    ``stream`` holds rows that count: no nulls, none that `arrived_late`. They come in
+    the order of ``arrived``, so a row still to come is no older than the newest
+    arrival less ``lateness``. The state of a key holds the rows from there on and
+    the ``period - 1`` before them. The newest update of an id is its current average.
+    """
+    if not isinstance(period, int) or period < 1:
+        raise ValueError(f"period must be a positive integer, got {period!r}")
+    rows = stream.select(key, event_ms, id_col, value, arrived)
+    out_schema = StructType([StructField(c, rows.schema[c].dataType) for c in (id_col, key)] + [StructField(name, DoubleType())])
+    state_schema = StructType([StructField("times", ArrayType(LongType())), StructField("ids", ArrayType(rows.schema[id_col].dataType)), StructField("values", ArrayType(DoubleType()))])
+
+    def step(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(batches), ignore_index=True)
+        times, ids, values = state.get if state.exists else ([], [], [])
+        old = pd.DataFrame({event_ms: list(times), id_col: list(ids), value: list(values)}).astype({c: new[c].dtype for c in (event_ms, id_col, value)})
+        both = pd.concat([old.assign(new=False), new.assign(new=True)], ignore_index=True).sort_values([event_ms, id_col], kind="stable", ignore_index=True)
+        # A new row changes its own average and those of the next period - 1 rows.
+        changed = both["new"].astype(int).rolling(period, min_periods=1).max().astype(bool)
+        means, _ = _rolling(both[value], [], period)
+        open_from = (new[arrived].max() - lateness - pd.Timestamp(0)) // pd.Timedelta(milliseconds=1)
+        keep = both.iloc[max(int((both[event_ms] < open_from).sum()) - (period - 1), 0) :]
+        state.update((keep[event_ms].tolist(), keep[id_col].tolist(), keep[value].tolist()))
+        yield pd.DataFrame({id_col: both[id_col], key: group[0], name: means})[changed]
+
+    return rows.groupBy(key).applyInPandasWithState(step, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout)

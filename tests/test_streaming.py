@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keyloom.operators import series
 from keyloom.sources import landing
+from keyloom.sources.workspace import new_folder
 from keyloom.streaming import changelog, jobs
 from keyloom.streaming.moving_average import moving_average_stream
 
@@ -132,3 +133,23 @@ def test_rolling_helper_uses_state_prefix():
 
 def test_changelog_read_before_any_batch(spark):
     assert changelog.read_current(spark, scratch(), "key string, total bigint", ["key"]).count() == 0
+
+
+def test_event_time_average_is_corrected_by_quotes_in_time(spark):
+    # Quotes made up for this test: one comes exactly at the limit, one a second beyond it.
+    from datetime import datetime
+
+    schema = "quote_id bigint, symbol string, quote_time string, price double, arrived_at timestamp_ntz"
+    at = lambda hour, second=0: datetime(2024, 1, 2, hour, 0, second)
+    batches = [
+        [(1, "a", "2024-01-02 01:00:00", 1.0, at(1)), (2, "a", "2024-01-02 03:00:00", 3.0, at(3)), (3, "b", "2024-01-02 03:00:00", 5.0, at(3))],
+        [(4, "a", "2024-01-02 02:00:00", 8.0, at(8)), (5, "a", "2024-01-02 02:30:00", 99.0, at(8, 1)), (6, "a", "2024-01-02 02:00:00", 99.0, at(8, 1))],
+    ]
+    src, out, ckpt = (new_folder(spark, f"late-{p}") for p in ("src", "out", "ckpt"))
+    for n, batch in enumerate(batches):
+        spark.createDataFrame(batch, schema).coalesce(1).write.parquet(f"{src}/arrival={n}")
+        for query in jobs.start_event_time_average(spark.readStream.schema(schema).parquet(src), out, ckpt, period=2):
+            query.awaitTermination()
+    got = {r.quote_id: r.moving_avg for r in jobs.current_event_time_average(spark, out).collect()}
+    assert got == {1: 1.0, 4: 4.5, 5: 53.5, 2: 51.0, 3: 5.0}
+    assert [r.quote_id for r in spark.read.parquet(f"{out}/late").collect()] == [6]
