@@ -23,7 +23,7 @@ STRIDE = 2_305_843_009_213_693_951
 
 # Parts in which each source's documents are laid out, so that a large source
 # is numbered by many tasks.
-PARTS = 256
+PARTS = 4096
 
 
 def source_targets(parts: DataFrame, max_repeats: int = 3) -> DataFrame:
