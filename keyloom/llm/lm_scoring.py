@@ -3,15 +3,18 @@
 A word's probability mixes three estimates: its share among what followed the
 word before it, its share among all words, and one even share for every word.
 The mixture depends on how often the word before was seen, in buckets that
-double. The mixture weights come from expectation-maximisation on documents that
-were held out ("deleted") from the counts. The final counts cover all training
-documents.
+double. The mixture weights come from expectation-maximisation: each half of the
+training documents is held out ("deleted") once, while the other half gives the
+counts. The final counts cover all training documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,9 @@ BUCKETS = 48
 # The mark at a text's end and before its first word. No word holds a blank.
 EDGE = b" "
 
+# Stands for the logarithm of an estimate that is zero.
+NEVER = -9999
+
 
 class Words:
     """The words of a block of texts and its distinct word pairs, with hashed keys for both.
@@ -70,65 +76,45 @@ class Words:
         return pair, word[self.left], word[self.right]
 
 
-def _shares(pair: np.ndarray, left: np.ndarray, right: np.ndarray, tokens: int, words: int) -> np.ndarray:
-    """The three estimates, one row each."""
-    return np.stack([pair / np.maximum(left, 1), right / max(tokens, 1), np.full(len(pair), 1 / (words + 1))])
-
-
 def _bucket(left: np.ndarray) -> np.ndarray:
     return np.frexp(left.astype(np.float64))[1]
 
 
-def _count(df: DataFrame, counted: Column, id_col: str, text_col: str, block_bytes: int) -> tuple[DataFrame, DataFrame, int, int]:
-    """``df`` in blocks, the blocks' answers, and the number of counted tokens and (about) of distinct counted words."""
-    text = whole_text(text_col)
-    sizes = df.select(F.octet_length(text).alias("bytes"), F.regexp_count(text, F.lit(WORD)).alias("words"), counted.alias("counted"))
-    size = sizes.agg(F.sum("bytes"), F.sum(F.expr("if(counted, words + 1, 0)")), F.sum(F.expr("words + 1"))).first()
-    n_bytes, tokens, every = [int(x or 0) for x in size]
-    distinct = df.where(counted).select(F.explode(F.regexp_extract_all(text, F.lit(WORD), 0)).alias("word")).agg(F.approx_count_distinct(F.lower("word"))).first()[0]
-    blocks = in_blocks(df, id_col, text, n_bytes, block_bytes, counted.alias("counted"))
-
-    def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(table.column("text").to_pylist())
-        return words.keys, words.counts(np.asarray(table.column("counted")))
-
-    return blocks, answer(ask(blocks, keys_of, part_bits(every))), tokens, distinct
+def _held_out(words: Words, half: np.ndarray, totals: np.ndarray, tokens: list[int]) -> list[dict[str, int]]:
+    """A block's training words, added up by what the half without their text says of them.
 
-
-def learn_weights(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8 << 20, rounds: int = 40) -> np.ndarray:
-    """Mixture weights (bucket, estimate), learned on every second document of ``df``.
-
-    The other half gives the counts. Held-out words are added up by bucket and by
-    the ratios between their three estimates, in steps of an eighth of a doubling;
-    expectation-maximisation runs over that table, whose size does not depend on
-    the number of documents. Buckets without held-out words take the weights of the
-    bucket below.
+    ``bucket`` is that of the word before; ``pair`` and ``word`` are the first two
+    estimates in steps of an eighth of a doubling.
+    """
+    found = []
+    for own, other in (0, 1), (1, 0):
+        times = np.bincount(words.pair[np.repeat(half == own, words.sizes)], minlength=len(words.left))
+        pair, left, right = [each[times > 0] for each in words.seen(totals[:, other])]
+        with np.errstate(divide="ignore"):
+            steps = 8 * np.log2([pair / np.maximum(left, 1), right / max(tokens[other], 1)])
+        rows = np.stack([_bucket(left), *np.where(np.isfinite(steps), np.round(steps), NEVER)]).astype(np.int64)
+        codes, place = np.unique((rows[0] << 40) + (rows[1] - NEVER << 20) + rows[2] - NEVER, return_inverse=True)
+        n = np.bincount(place, times[times > 0], len(codes)).astype(np.int64)
+        columns = codes >> 40, (codes >> 20 & 0xFFFFF) + NEVER, (codes & 0xFFFFF) + NEVER, n
+        found += [dict(zip(("bucket", "pair", "word", "n"), row)) for row in zip(*[c.tolist() for c in columns])]
+    return found
+
+
+def learn_weights(rows: np.ndarray, distinct: int, rounds: int = 40) -> np.ndarray:
+    """Mixture weights (bucket, estimate) from rows of ``bucket, pair, word, n`` for held-out words.
+
+    Expectation-maximisation runs over this table, whose size does not depend on the
+    number of documents. A bucket without held-out words takes the weights of the
+    bucket below; if there are none below either, the estimates weigh the same.
     """
-    counted = F.pmod(F.xxhash64(F.col(id_col), F.lit("held out")), F.lit(2)) == 0
-    blocks, answers, tokens, distinct = _count(df, counted, id_col, text_col, block_bytes)
-
-    def run(texts: pa.Table, answered: pa.Table) -> pa.Table:
-        table = np.empty((0, 3), np.int64), np.empty(0, np.int64)
-        if texts.num_rows and not all(held := np.asarray(texts.column("counted"))):
-            words = Words(texts.column("text").to_pylist())
-            pair, left, right = words.seen(answers_in_order(answered))
-            times = np.bincount(words.pair[np.repeat(~held, words.sizes)], minlength=len(pair))
-            with np.errstate(divide="ignore"):
-                steps = np.log2(_shares(pair, left, right, tokens, distinct) * (distinct + 1))[:2]
-            steps = np.where(np.isfinite(steps), np.round(8 * steps), -9999)
-            found, place = np.unique(np.stack([_bucket(left), *steps]).T.astype(np.int64)[times > 0], axis=0, return_inverse=True)
-            table = found, np.bincount(place.ravel(), times[times > 0], len(found)).astype(np.int64)
-        return pa.table([*[pa.array(table[0][:, k]) for k in range(3)], pa.array(table[1])], names=["bucket", "pair", "word", "n"])
-
-    held_out = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, "bucket bigint, pair bigint, word bigint, n bigint")
-    rows = np.array(held_out.groupBy("bucket", "pair", "word").agg(F.sum("n")).collect(), dtype=np.float64).reshape(-1, 4)
-    weights = np.tile([0.0, 0.9, 0.1], (BUCKETS, 1))
+    weights = np.full((BUCKETS, 3), 1 / 3)
+    weights[0] = 0, 0.9, 0.1  # nothing followed a word that was never seen
     for bucket in range(BUCKETS):
         own = rows[rows[:, 0] == bucket]
         if not len(own):
-            weights[bucket] = weights[max(bucket - 1, 0)]
+            weights[bucket] = weights[bucket - 1 if bucket > 1 else bucket]
             continue
-        shares = np.stack([np.where(own[:, k] > -9999, 2.0 ** (own[:, k] / 8), 0) for k in (1, 2)] + [np.ones(len(own))])
+        shares = np.stack([np.where(own[:, k] > NEVER, 2.0 ** (own[:, k] / 8), 0) for k in (1, 2)] + [np.full(len(own), 1 / (distinct + 1))])
         mix = np.full(3, 1 / 3)
         for _ in range(rounds):
             part = mix[:, None] * shares
@@ -137,43 +123,68 @@ def learn_weights(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return weights
 
 
-def score_texts(df: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8 << 20, weight_share: int = 16) -> DataFrame:
+def score_texts(df: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8 << 20) -> DataFrame:
     """The log10 probability of every text under a model of the rows where ``train`` holds.
 
     A-Z are lower-cased; a text's tokens are its words and one end mark, so an
     empty or null text has one token. Returns ``id, trained, n_tokens, n_known``
     (tokens seen in training), ``train_tokens, train_words`` (all and distinct),
-    ``base_score`` (each word by its count plus one) and ``score``. The mixture
-    weights are learned from one in ``weight_share`` training documents; the counts
-    cover all of them. Without training rows every word has the same share.
+    ``base_score`` (each word by its count plus one) and ``score``. Both the counts
+    and the mixture weights cover all training documents. Without training rows
+    every word has the same share.
     """
-    train = F.coalesce(train, F.lit(False))
-    few = df.where(train & (F.pmod(F.xxhash64(F.col(id_col), F.lit("weights")), F.lit(weight_share)) == 0))
-    weights = learn_weights(few, id_col, text_col, block_bytes)
-    blocks, answers, tokens, distinct = _count(df, train, id_col, text_col, block_bytes)
-    names = ["id", "trained", "n_tokens", "n_known", "base", "score", "words"]
+    text, train = whole_text(text_col), F.coalesce(train, F.lit(False))
+    half = F.when(train, F.pmod(F.xxhash64(F.col(id_col), F.lit("held out")), F.lit(2))).otherwise(2).cast("int")
+    sizes = df.select(F.octet_length(text).alias("bytes"), (F.regexp_count(text, F.lit(WORD)) + 1).alias("tokens"), half.alias("half"))
+    size = sizes.agg(F.sum("bytes"), F.sum("tokens"), *[F.sum(F.expr(f"if(half = {k}, tokens, 0)")) for k in (0, 1)]).first()
+    n_bytes, every, *tokens = [int(x or 0) for x in size]
+    blocks = in_blocks(df, id_col, text, n_bytes, block_bytes, half.alias("half"))
+
+    def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        words, half = Words(table.column("text").to_pylist()), np.asarray(table.column("half"))
+        return words.keys, np.stack([words.counts(half == k) for k in (0, 1)], axis=1)
+
+    answers = answer(ask(blocks, keys_of, part_bits(every)), 2)
     kind = blocks.schema["id"].dataType.simpleString()
+    held = pa.list_(pa.struct([(name, pa.int64()) for name in ("bucket", "pair", "word", "n")]))
 
-    def run(texts: pa.Table, answered: pa.Table) -> pa.Table:
-        if not texts.num_rows:  # the parts' numbers of distinct words
+    def count(texts: pa.Table, answered: pa.Table) -> pa.Table:
+        """The corpus-wide counts of every token and of its pair with the token before, in one row for each text."""
+        n = texts.num_rows
+        if not n:  # the parts' numbers of distinct words
             empty = pa.nulls(answered.num_rows)
-            ids = empty.cast(texts.schema.field("id").type)
-            return pa.table([ids, empty.cast(pa.bool_()), *[empty.cast(pa.int64())] * 2, *[empty.cast(pa.float64())] * 2, answered.column("words")], names=names)
-        words = Words(texts.column("text").to_pylist())
-        pair, left, right = words.seen(answers_in_order(answered))
-        log = np.log10((_shares(pair, left, right, tokens, distinct) * weights[_bucket(left)].T).sum(axis=0))
-        starts = np.concatenate([[0], np.cumsum(words.sizes)[:-1]])
-        total = lambda each: np.add.reduceat(each[words.pair], starts)
-        columns = [texts.column("id"), texts.column("counted"), pa.array(words.sizes), pa.array(total((right > 0).astype(np.int64))), pa.array(total(np.log10(right + 1))), pa.array(total(log)), pa.nulls(texts.num_rows, pa.int64())]
-        return pa.table(columns, names=names)
-
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, f"id {kind}, trained boolean, n_tokens bigint, n_known bigint, base double, score double, words bigint")
-    scored = materialize(scored, "scores")
-    words = scored.agg(F.sum("words")).first()[0] or 0
-    return scored.where("words is null").select(
-        "id", "trained", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), F.lit(words).cast("long").alias("train_words"),
-        (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(tokens + words + 1)))).alias("base_score"), "score",
-    )
+            lists = [empty.cast(t) for t in (texts.schema.field("id").type, pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64()), held)]
+            return pa.table([*lists, answered.column("words")], names=names)
+        words, half = Words(texts.column("text").to_pylist()), np.asarray(texts.column("half"))
+        totals = answers_in_order(answered, 2)
+        pair, _, right = words.seen(totals.sum(axis=1))
+        offsets = pa.array(np.concatenate([[0], np.cumsum(words.sizes)]), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(each[words.pair])) for each in (right, pair)]
+        found = pa.array([_held_out(words, half, totals, tokens), *[None] * (n - 1)], held)
+        return pa.table([texts.column("id"), pa.array(half < 2), *lists, found, pa.nulls(n, pa.int64())], names=names)
+
+    names = ["id", "trained", "word", "pair", "held", "words"]
+    counted = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(count, f"id {kind}, trained boolean, word array<bigint>, pair array<bigint>, held array<struct<bucket bigint, pair bigint, word bigint, n bigint>>, words bigint")
+    counted = materialize(counted, "counts", compression="zstd")
+    words = counted.agg(F.sum("words")).first()[0] or 0
+    rows = counted.select(F.inline("held")).groupBy("bucket", "pair", "word").agg(F.sum("n")).collect()
+    weights = learn_weights(np.array(rows, dtype=np.float64).reshape(-1, 4), words)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            right, pair = [np.asarray(batch.column(name).flatten()) for name in ("word", "pair")]
+            left = np.roll(right, 1)  # every text ends in the mark that also stands before its first word
+            shares = np.stack([pair / np.maximum(left, 1), right / max(sum(tokens), 1), np.full(len(pair), 1 / (words + 1))])
+            n = np.asarray(pc.list_value_length(batch.column("word"))).astype(np.int64)
+            total = lambda each: np.add.reduceat(each, np.cumsum(n) - n)
+            base = total(np.log10(right + 1)) - n * np.log10(sum(tokens) + words + 1)
+            columns = [pa.array(n), pa.array(total((right > 0).astype(np.int64))), pa.array(base), pa.array(total(np.log10((shares * weights[_bucket(left)].T).sum(axis=0))))]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("trained"), *columns], names=["id", "trained", "n_tokens", "n_known", "base_score", "score"])
+
+    scored = counted.where("words is null").select("id", "trained", "word", "pair").mapInArrow(score, f"id {kind}, trained boolean, n_tokens bigint, n_known bigint, base_score double, score double")
+    return scored.select("id", "trained", "n_tokens", "n_known", F.lit(sum(tokens)).cast("long").alias("train_tokens"), F.lit(words).cast("long").alias("train_words"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -159,7 +159,8 @@ def repeated_spans(blocks: DataFrame, text_bytes: int, depth: int) -> DataFrame:
 
     def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         prints, texts = Fingerprints(), _texts(table)[2]
-        return np.unique(np.concatenate([anchors(texts[g], depth, prints)[0] for g in groups_of(texts)]), return_counts=True)
+        keys, counts = np.unique(np.concatenate([anchors(texts[g], depth, prints)[0] for g in groups_of(texts)]), return_counts=True)
+        return keys, counts[:, None]
 
     answers = answer(ask(blocks, keys_of, part_bits(text_bytes // 32)))
     kind = blocks.schema["id"].dataType.simpleString()
@@ -169,7 +170,7 @@ def repeated_spans(blocks: DataFrame, text_bytes: int, depth: int) -> DataFrame:
         if table.num_rows:
             prints, (ids, copies, texts) = Fingerprints(), _texts(table)
             found = [(g, *anchors(texts[g], depth, prints)) for g in groups_of(texts)]
-            known, totals = np.unique(np.concatenate([keys for _, keys, _, _ in found])), answers_in_order(answered)
+            known, totals = np.unique(np.concatenate([keys for _, keys, _, _ in found])), answers_in_order(answered)[:, 0]
             held = defaultdict(list)
             for group, keys, first, last in found:
                 often = totals[np.searchsorted(known, keys)] > 1 if len(keys) else np.empty(0, bool)

@@ -42,16 +42,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/keyloom/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Write ``df`` once as Parquet to a fresh shared folder and read it back.
 
     Cuts the lineage: later actions -- writing text copies, returning the rows --
     read the stored table instead of recomputing the plan, and a lost executor
-    costs a re-read rather than a recomputation.
+    costs a re-read rather than a recomputation. ``options`` go to the Parquet writer.
     """
     spark = df.sparkSession
     path = new_folder(spark, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -151,7 +151,7 @@ def test_scores_match_brute_force(spark, odd_docs, no_docs):
     lower = lambda t: ["".join(c.lower() if "A" <= c <= "Z" else c for c in w) for w in WORD.findall(t or "")] + [None]
     counts = Counter(w for i, t in rows if i is not None and i % 3 for w in lower(t))
     n, v = sum(counts.values()), len(counts)
-    found = lm_scoring.score_texts(odd_docs, F.col("doc_id") % 3 > 0, block_bytes=20_000, weight_share=1).collect()
+    found = lm_scoring.score_texts(odd_docs, F.col("doc_id") % 3 > 0, block_bytes=20_000).collect()
     base = lambda t: sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in lower(t))
     expected = sorted((i or 0, len(lower(t)), sum(counts[w] > 0 for w in lower(t)), round(base(t), 6)) for i, t in rows)
     assert sorted((r.id or 0, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in found) == expected
@@ -170,3 +170,51 @@ def test_scores_beat_single_words_on_held_out_texts(spark):
         texts.append((k, " ".join(text)))
     found = lm_scoring.score_texts(frame(spark, texts), F.col("doc_id") < 300).where("not trained").agg(F.sum("score"), F.sum("base_score")).first()
     assert found[0] > 0.7 * found[1]
+
+
+def test_weights_are_learned_on_all_training_texts(spark):
+    # Made-up texts: every word mostly fixes the next, and some words are only in one text.
+    pick, rows = random.Random(2), []
+    for k in range(120):
+        at, text = pick.randrange(30), []
+        for _ in range(40):
+            text.append(f"w{at}" if pick.random() < 0.9 else f"{pick.choice('Éé')}{pick.randrange(3000)}")
+            at = (at * 7 + 1) % 30 if pick.random() < 0.8 else pick.randrange(30)
+        rows.append((k, text + [None]))
+    docs = frame(spark, [(k, " ".join(t[:-1])) for k, t in rows])
+    halves = dict(docs.select("doc_id", F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(2))).where("doc_id < 90").collect())
+
+    def counts(ids):
+        texts = [t for k, t in rows if k in ids]
+        return Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip([None, *t], t))
+
+    everything = counts(halves)
+    distinct = len(everything[0])
+
+    def estimates(model, text):
+        for a, b in zip([None, *text], text):
+            yield model[0][a].bit_length(), (model[1][a, b] / max(model[0][a], 1), model[0][b] / sum(model[0].values()), 1 / (distinct + 1))
+
+    held = defaultdict(list)
+    for own in 0, 1:
+        model = counts({k for k, h in halves.items() if h != own})
+        for k, t in rows:
+            if halves.get(k) == own:
+                for bucket, shares in estimates(model, t):
+                    held[bucket].append(shares)
+    weights = {}
+    for bucket in range(20):
+        mix = [1 / 3] * 3
+        for _ in range(40 if held[bucket] else 0):
+            parts = [[m * s / sum(map(math.prod, zip(mix, shares))) for m, s in zip(mix, shares)] for shares in held[bucket]]
+            mix = [sum(p) / len(parts) for p in zip(*parts)]
+        weights[bucket] = mix if held[bucket] else weights[bucket - 1]
+    expected = {k: sum(math.log10(sum(map(math.prod, zip(weights[b], s)))) for b, s in estimates(everything, t)) for k, t in rows}
+    found = {r.id: r.score for r in lm_scoring.score_texts(docs, F.col("doc_id") < 90, block_bytes=4_000).collect()}
+    assert found == pytest.approx(expected, rel=2e-3)
+
+
+def test_word_pairs_count_on_small_tables(spark):
+    texts = [(k, "one two three four five six") for k in range(4)] + [(8, "one two three four five six"), (9, "six four two five three one")]
+    found = {r.id: r.score for r in lm_scoring.score_texts(frame(spark, texts), F.col("doc_id") < 4).collect()}
+    assert found[8] > found[9] + 1
