@@ -218,3 +218,11 @@ def test_word_pairs_count_on_small_tables(spark):
     texts = [(k, "one two three four five six") for k in range(4)] + [(8, "one two three four five six"), (9, "six four two five three one")]
     found = {r.id: r.score for r in lm_scoring.score_texts(frame(spark, texts), F.col("doc_id") < 4).collect()}
     assert found[8] > found[9] + 1
+
+
+def test_even_share_rests_on_the_exact_number_of_words(spark):
+    def score(first: str, second: str) -> float:  # made-up words, each in one training text
+        texts = [(k, " ".join(f"{w}{k * 50 + j}" for j in range(50) for w in (first, second))) for k in range(20)]
+        return lm_scoring.score_texts(frame(spark, [*texts, (99, "unseen words only")]), F.col("doc_id") < 20).where("id = 99").first().score
+
+    assert score("É", "é") == pytest.approx(score("a", "b"), rel=1e-9)
