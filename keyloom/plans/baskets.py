@@ -39,7 +39,7 @@ def bought_together(purchases: DataFrame, one_in: int = 1000) -> DataFrame:
 
 
 def products_bought_together(spark: SparkSession, folder: str, one_in: int = 1000) -> DataFrame:
-    """For every product, what its buyers also buy and how strong the link is."""
+    """Frequent pairs of products, bought by at least one in ``one_in`` buyers, and how strong the link is."""
     return bought_together(read_table(spark, folder, "purchases"), one_in)
 
 
