@@ -29,6 +29,7 @@ PHRASES = {
 NOTICES = PHRASES | {
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
+    "mit licence": "mit",  # too short for an edit: "it license" is one away from the other spelling
     "mozilla public license": "mpl",
     "eclipse public license": "epl",
     "creative commons attribution": "cc-by",
