@@ -53,7 +53,7 @@ class Notice:
 
     @cached_property
     def pattern(self) -> regex.Pattern:
-        return regex.compile(rf"(?b)(?<= )(?:{regex.escape(self.phrase, literal_spaces=True)}){{e<={self.edits}}}(?= )")
+        return regex.compile(rf"(?e)(?<= )(?:{regex.escape(self.phrase, literal_spaces=True)}){{e<={self.edits}}}(?= )")
 
     def find(self, words: bytes) -> Iterator[tuple[int, int, int]]:
         """``(start, end, edits)`` of the notice in ``words``, which are parted and enclosed by single blanks."""

@@ -88,13 +88,14 @@ def test_licenses_exact_and_with_errors(spark, odd_docs, no_docs):
         (6, "permission is hereby granted, free of charge, to any person obtaning a copy"),
         (7, "general public meeting about a license for the public house"),
         (8, "MIT Licence; it license, it licence"),
+        (9, "apache licence apache license"),
     ]
     found = {r.id: r for r in license_scan.find_notices(frame(spark, rows)).collect()}
     spans = {i: [(s.label, s.word, s.exact) for s in r.spans] for i, r in found.items()}
     assert spans[1] == [("gpl", 2, True), ("mit", 7, True)]
     assert spans[2] == [("gpl", 0, False)] and found[2].spans[0].edits == 2 and 0.9 < found[2].spans[0].score < 1
     assert spans[3] == [("mpl", 0, False)] and spans[6] == [("mit", 0, False)] and spans[7] == []
-    assert spans[8] == [("mit", 0, False)]
+    assert spans[8] == [("mit", 0, False)] and spans[9] == [("apache", 0, False), ("apache", 2, True)]
     assert [s for s in spans[4] if s[2]] == []
     assert [s for s in spans[5] if s[2]] == [("cc-by", 0, True), ("cc-by", 3, True), ("apache", 5, True), ("apache", 7, True)]
     assert {r.id: r.n_words for r in license_scan.find_notices(odd_docs).collect()}[4] == 0
