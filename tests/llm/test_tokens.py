@@ -1,14 +1,16 @@
-"""Encoding, decoding and token counts against the tokenizers library."""
+"""Encoding, decoding and token counts against the tokenizers and tiktoken libraries."""
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
 from corpus_rows import odd_texts
-from keyloom.llm import bpe, token_counts
+from keyloom.llm import bpe, piece_bpe, token_counts
 
 PARTS = [*"'''  \n\t\r\x0b\x1c\x85　​sstrevmlldxyzEé漢1½२!?.-_\U0001f600", "'s", "'re", "'ll", "<|endoftext|>", "<|", "   ", "the", "ing", " and", "\x00"]
 
@@ -48,3 +50,32 @@ def test_odd_rows(odd_docs, no_docs, library):
     assert sorted(r.n_tokens for r in bpe.round_trips(odd_docs).collect()) == sorted(e[2] for e in expected)
     for empty in (token_counts.count_tokens(no_docs), bpe.encode_texts(no_docs), bpe.round_trips(no_docs)):
         assert empty.count() == 0
+
+
+@pytest.fixture(scope="module")
+def ranked():
+    """The tiktoken library's encoder for the ranks of many languages."""
+    with open(bpe.default_vocabulary("byte_bpe_multi_50k.tiktoken"), encoding="ascii") as file:
+        lines = file.read()
+    return lines, tiktoken.Encoding("ranked", pat_str=bpe.PIECE.pattern, mergeable_ranks=piece_bpe.read_ranks(lines), special_tokens={})
+
+
+def test_ranked_tokens_match_the_library(ranked):
+    pieces, texts = piece_bpe.RankedPieces(ranked[0], remember=500), random_texts(4000) + ["a" * 20_000, "é" * 9999]
+    assert [pieces.encode(t) for t in texts] == [ranked[1].encode_ordinary(t) for t in texts]
+    assert [pieces.decode(pieces.encode(t)).decode() for t in texts] == texts
+
+
+def test_merging_needs_every_byte():
+    with pytest.raises(ValueError):
+        piece_bpe.RankedPieces("YQ== 0\nYg== 1")
+
+
+def test_ranked_tokens_of_odd_rows(odd_docs, no_docs, ranked):
+    expected = sorted((i or 0, ranked[1].encode_ordinary(t or ""), (t or "").encode()) for i, t in odd_texts())
+    encoded = piece_bpe.encode_texts(odd_docs)
+    assert set(encoded.columns) == {*odd_docs.columns, "token_ids", "decoded"}
+    assert sorted((r.doc_id or 0, r.token_ids, bytes(r.decoded)) for r in encoded.collect()) == expected
+    digests = [(i, len(ids), *(hashlib.sha256(b).hexdigest() for b in (",".join(map(str, ids)).encode(), text))) for i, ids, text in expected]
+    assert sorted((r.id or 0, *r[1:]) for r in piece_bpe.round_trips(odd_docs).collect()) == sorted(digests)
+    assert piece_bpe.encode_texts(no_docs).count() == 0 == piece_bpe.round_trips(no_docs).count()
