@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm.blocks import answer, answers_in_order, ask, in_blocks, part_bits
-from keyloom.llm.corpus import LOWER, WORD, read_corpus, whole_text
+from keyloom.llm.corpus import WORD, read_corpus, whole_text
 from keyloom.sources.workspace import materialize
 
 # Buckets of the context's count: 0, 1, 2-3, 4-7, and so on.
@@ -39,20 +39,16 @@ class Words:
     Words have even keys and pairs have odd ones.
     """
 
-    def __init__(self, texts: list[str]):
-        words: list[bytes] = []
-        sizes = []
-        for text in texts:
-            before = len(words)
-            words += text.encode("utf-8", "surrogatepass").translate(LOWER).split()
-            words.append(EDGE)
-            sizes.append(len(words) - before)
-        coded = pa.array(words, pa.binary())
-        del words
-        coded = coded.dictionary_encode()
-        self.sizes, self.word = np.array(sizes), coded.indices.to_numpy().astype(np.int64)
-        names = coded.dictionary.to_pylist()
-        edge, size = names.index(EDGE), len(names)
+    def __init__(self, texts: pa.ChunkedArray):
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.combine_chunks()))
+        full = np.asarray(pc.binary_length(split.flatten())) > 0  # blanks at a text's edges leave empty words
+        ends = np.concatenate([[0], np.cumsum(full)])[np.asarray(split.offsets)[1:] - split.offsets[0].as_py()]
+        coded = split.flatten().filter(pa.array(full)).dictionary_encode()
+        del split
+        names = [*coded.dictionary.cast(pa.binary()).to_pylist(), EDGE]
+        edge, size = len(names) - 1, len(names)
+        self.sizes = np.diff(ends, prepend=0) + 1
+        self.word = np.insert(np.asarray(coded.indices).astype(np.int64), ends, edge)
         self.hashes = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, size)
         before = np.concatenate([[edge], self.word[:-1]])
         pairs, self.pair = np.unique(before * size + self.word, return_inverse=True)
@@ -80,7 +76,7 @@ def _bucket(left: np.ndarray) -> np.ndarray:
     return np.frexp(left.astype(np.float64))[1]
 
 
-def _held_out(words: Words, half: np.ndarray, totals: np.ndarray, tokens: list[int]) -> list[dict[str, int]]:
+def _held_out(words: Words, half: np.ndarray, totals: np.ndarray, tokens: list[int]) -> pa.StructArray:
     """A block's training words, added up by what the half without their text says of them.
 
     ``bucket`` is that of the word before; ``pair`` and ``word`` are the first two
@@ -95,9 +91,8 @@ def _held_out(words: Words, half: np.ndarray, totals: np.ndarray, tokens: list[i
         rows = np.stack([_bucket(left), *np.where(np.isfinite(steps), np.round(steps), NEVER)]).astype(np.int64)
         codes, place = np.unique((rows[0] << 40) + (rows[1] - NEVER << 20) + rows[2] - NEVER, return_inverse=True)
         n = np.bincount(place, times[times > 0], len(codes)).astype(np.int64)
-        columns = codes >> 40, (codes >> 20 & 0xFFFFF) + NEVER, (codes & 0xFFFFF) + NEVER, n
-        found += [dict(zip(("bucket", "pair", "word", "n"), row)) for row in zip(*[c.tolist() for c in columns])]
-    return found
+        found.append([codes >> 40, (codes >> 20 & 0xFFFFF) + NEVER, (codes & 0xFFFFF) + NEVER, n])
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["bucket", "pair", "word", "n"])
 
 
 def learn_weights(rows: np.ndarray, distinct: int, rounds: int = 40) -> np.ndarray:
@@ -141,7 +136,7 @@ def score_texts(df: DataFrame, train: Column, id_col: str = "doc_id", text_col:
     blocks = in_blocks(df, id_col, text, n_bytes, block_bytes, half.alias("half"))
 
     def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        words, half = Words(table.column("text").to_pylist()), np.asarray(table.column("half"))
+        words, half = Words(table.column("text")), np.asarray(table.column("half"))
         return words.keys, np.stack([words.counts(half == k) for k in (0, 1)], axis=1)
 
     answers = answer(ask(blocks, keys_of, part_bits(every)), 2)
@@ -155,12 +150,13 @@ def score_texts(df: DataFrame, train: Column, id_col: str = "doc_id", text_col:
             empty = pa.nulls(answered.num_rows)
             lists = [empty.cast(t) for t in (texts.schema.field("id").type, pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64()), held)]
             return pa.table([*lists, answered.column("words")], names=names)
-        words, half = Words(texts.column("text").to_pylist()), np.asarray(texts.column("half"))
+        words, half = Words(texts.column("text")), np.asarray(texts.column("half"))
         totals = answers_in_order(answered, 2)
         pair, _, right = words.seen(totals.sum(axis=1))
         offsets = pa.array(np.concatenate([[0], np.cumsum(words.sizes)]), pa.int32())
         lists = [pa.ListArray.from_arrays(offsets, pa.array(each[words.pair])) for each in (right, pair)]
-        found = pa.array([_held_out(words, half, totals, tokens), *[None] * (n - 1)], held)
+        found = _held_out(words, half, totals, tokens)
+        found = pa.ListArray.from_arrays(pa.array([0, *[len(found)] * n], pa.int32()), found)  # all in the first row
         return pa.table([texts.column("id"), pa.array(half < 2), *lists, found, pa.nulls(n, pa.int64())], names=names)
 
     names = ["id", "trained", "word", "pair", "held", "words"]
