@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators import series
+from keyloom.operators import series, timeline
 from keyloom.sources.tables import read_table
 from keyloom.sources.text import sink_tuple_text
 from keyloom.sources.workspace import materialize, new_folder
@@ -69,3 +69,20 @@ SELECT name, time, value,
        avg(value) OVER (PARTITION BY name ORDER BY time ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg
 FROM (SELECT name, time, arg_max(value, seq) AS value FROM series_points GROUP BY name, time)
 """
+
+
+def series_regular_grid(spark: SparkSession, folder: str, step: int = 10) -> DataFrame:
+    """Every named series at the multiples of ``step``, with gaps filled on a straight line."""
+    if not isinstance(step, int) or step < 1:
+        raise ValueError(f"step must be a positive integer, got {step!r}")
+    return timeline.regular_grid(read_table(spark, folder, "series_points"), "name", "time", "value", "seq", step)
+
+
+SERIES_REGULAR_GRID_SQL = """
+WITH p AS (SELECT name, time, CAST(arg_max(value, seq) AS DOUBLE) AS value FROM series_points GROUP BY name, time),
+g AS (SELECT name, unnest(range(CAST(ceil(min(time) / 10) * 10 AS BIGINT), max(time) + 1, 10)) AS t FROM p GROUP BY name),
+b AS (SELECT g.name, t, p.time AS t0, p.value AS v0 FROM g ASOF JOIN p ON g.name = p.name AND g.t >= p.time),
+a AS (SELECT b.*, p.time AS t1, p.value AS v1 FROM b ASOF JOIN p ON b.name = p.name AND b.t <= p.time)
+SELECT name, CAST(t AS INTEGER) AS time, CASE WHEN t0 = t THEN v0 ELSE (v0 * (t1 - t) + v1 * (t - t0)) / (t1 - t0) END AS value, t0 <> t AS is_filled
+FROM a
+"""

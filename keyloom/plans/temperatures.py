@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.parse import year_month_key as year_month
 from keyloom.operators import aggregates as agg
 from keyloom.operators.ordering import secondary_sort
+from keyloom.operators.shifts import level_shifts
 from keyloom.sources.tables import read_table
 from keyloom.sources.text import sink_delimited_text
 from keyloom.sources.workspace import materialize, new_folder
@@ -115,6 +116,16 @@ def approx_monthly_median_temperature(spark: SparkSession, folder: str, accuracy
     )
 
 
+def dated_readings(readings: DataFrame) -> DataFrame:
+    """``(station, year, month, temperature)`` with numbers for year and month.
+
+    Failed readings (null, 9999, -9999) and rows without a proper year and month are left out.
+    """
+    proper = F.col("year").rlike("^[0-9]{4}\\z") & F.col("month").rlike("^(0?[1-9]|1[0-2])\\z")
+    valid = readings.where(proper & F.col("temperature").isNotNull() & ~F.col("temperature").isin(9999, -9999))
+    return valid.select("station", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"), "temperature")
+
+
 def monthly_curve(readings: DataFrame, period: int = 3) -> DataFrame:
     """Each station's monthly mean temperature and the mean of up to ``period`` months ending there.
 
@@ -124,9 +135,7 @@ def monthly_curve(readings: DataFrame, period: int = 3) -> DataFrame:
     """
     if not isinstance(period, int) or period < 1:
         raise ValueError(f"period must be a positive integer, got {period!r}")
-    proper = F.col("year").rlike("^[0-9]{4}\\z") & F.col("month").rlike("^(0?[1-9]|1[0-2])\\z")
-    valid = readings.where(proper & F.col("temperature").isNotNull() & ~F.col("temperature").isin(9999, -9999))
-    months = valid.groupBy("station", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+    months = dated_readings(readings).groupBy("station", "year", "month")
     means = months.agg(F.avg("temperature").alias("mean_temp"))
     recent = Window.partitionBy("station").orderBy("year", "month").rowsBetween(1 - period, 0)
     return means.withColumn("moving_avg", F.avg("mean_temp").over(recent))
@@ -146,3 +155,8 @@ WITH means AS (
   GROUP BY 1, 2, 3)
 SELECT *, avg(mean_temp) OVER (PARTITION BY station ORDER BY year, month ROWS 2 PRECEDING) AS moving_avg FROM means
 """
+
+
+def station_temperature_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which each station's temperature level stayed the same, with the seasons taken out."""
+    return level_shifts(dated_readings(_readings(spark, folder)), "station", "temperature")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.text import clean_tokens as clean, space_tokens, whitespace_tokens
 from keyloom.operators import pairs
 from keyloom.operators.partitioning import spread
+from keyloom.operators.walks import walk_scores
 from keyloom.sources.tables import read_table
 from keyloom.sources.text import sink_delimited_text
 from keyloom.sources.workspace import materialize, new_folder
@@ -249,3 +250,15 @@ SELECT word, CAST(rank AS INTEGER) AS rank, neighbor, n, frequency FROM (
   SELECT *, row_number() OVER (PARTITION BY word ORDER BY n DESC, neighbor) AS rank
   FROM ({RELATIVE_FREQUENCY_SQL})) WHERE rank <= 3
 """
+
+
+def word_scores(lines: DataFrame, text: str = "text", window: int = 2, follow: float = 0.85) -> DataFrame:
+    """``(word, score)`` of every clean word: how central it is among the words it occurs with."""
+    tokens = clean_line_tokens(lines.select(text), text)
+    words = tokens.select(F.explode("tokens").alias("word")).where("word <> ''").distinct()
+    return walk_scores(materialize(words, "words"), clean_pair_counts(lines, window, text=text), follow)
+
+
+def word_importance(spark: SparkSession, folder: str, window: int = 2) -> DataFrame:
+    """Every word's share of an endless random walk over neighbouring words."""
+    return word_scores(_passages(spark, folder), window=window)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Column layouts of the eight keyed-data tables, as Spark DDL.
+# Column layouts of the keyed-data tables, as Spark DDL.
 SCHEMAS: dict[str, str] = {
     "buyers": "user_id string, location string, recorded_at timestamp_ntz",
     "purchases": "transaction_id string, product_id string, user_id string, quantity int, price double",
@@ -19,6 +19,7 @@ SCHEMAS: dict[str, str] = {
     "series_points": "name string, time int, value int, seq bigint",
     "quotes": "quote_id bigint, symbol string, quote_time string, price double, arrived_at timestamp_ntz",
     "passages": "doc_id bigint, line_no int, text string",
+    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
     "landed_lines": "file_name string, kind string, line_no int, line string",
 }
 

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.functions.parse import parse_epoch_millis
 from keyloom.functions.text import whitespace_tokens
-from keyloom.operators import pairs
+from keyloom.functions.times import clock_micros, micros
+from keyloom.operators import pairs, timeline
 from keyloom.operators.ordering import ranked_limit
 from keyloom.sources import landing
 from keyloom.streaming import changelog
@@ -118,6 +119,32 @@ def current_event_time_average(spark: SparkSession, path: str) -> DataFrame:
     return changelog.read_current(spark, f"{path}/averages", "quote_id bigint, symbol string, moving_avg double", ["quote_id"])
 
 
+# ---------------------------------------------------------------- sessions
+
+
+def start_sessions(
+    events: DataFrame, path: str, checkpoint: str, key: str, time: str, gap: timedelta, lateness: timedelta = timedelta(days=1), **trigger
+) -> StreamingQuery:
+    """Keep each key's sessions current; `current_sessions` reads them.
+
+    The state holds one row per key and span of time as long as ``gap``, until the
+    newest time read is ``lateness`` past the span. An event up to that late still
+    counts, also where it joins two sessions.
+    """
+    known = events.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+    timed = known.withColumn("__instant", F.timestamp_micros(clock_micros(time))).withWatermark("__instant", f"{micros(lateness)} microseconds")
+    cell = F.window("__instant", f"{micros(gap)} microseconds")
+    cells = timeline.activity_cells(timed, key, time, gap, cell)
+    updates = cells.select(key, F.floor(F.unix_micros("cell.start") / F.lit(micros(gap))).alias("cell"), "first", "last", "n")
+    return changelog.start_changelog(updates, path, checkpoint, keys=[key, "cell"], **trigger)
+
+
+def current_sessions(spark: SparkSession, path: str, key: str, key_type: str, gap: timedelta) -> DataFrame:
+    """``(key, started_at, ended_at, n_events)`` of all events read so far."""
+    schema = f"{key} {key_type}, cell bigint, first timestamp_ntz, last timestamp_ntz, n bigint"
+    return timeline.merge_sessions(changelog.read_current(spark, path, schema, [key, "cell"]), key, gap)
+
+
 # ------------------------------------------------------------- file ingestion
 
 
