@@ -287,15 +287,16 @@ FROM purchases p LEFT JOIN buyers b ON p.user_id = b.user_id
 """
 
 
-def unique_locations_per_product(spark: SparkSession, folder: str) -> DataFrame:
+def unique_locations_per_product(spark: SparkSession, folder: str, out: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Flagship: each product's distinct buyer locations (sorted) and their number.
 
     The result is materialized once in the shared folder, written as text lines
-    ``product<TAB>location,location,...`` (one per product), and returned.
+    ``product<TAB>location,location,...`` (one per product), and returned. The lines go to
+    ``out``, by default a new folder, under Spark's save mode ``mode``.
     """
     purchases, buyers = _tables(spark, folder)
     result = materialize(locations_per_product(purchases, buyers), "unique_locations_per_product")
-    sink_delimited_text(result, new_folder(spark, "unique_locations_text"), "\t", cols=["product_id", "locations"])
+    sink_delimited_text(result, out or new_folder(spark, "unique_locations_text"), "\t", mode, cols=["product_id", "locations"])
     return result
 
 

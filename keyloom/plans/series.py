@@ -15,15 +15,15 @@ from keyloom.sources.text import sink_tuple_text
 from keyloom.sources.workspace import materialize, new_folder
 
 
-def series_last_value_by_time(spark: SparkSession, folder: str) -> DataFrame:
+def series_last_value_by_time(spark: SparkSession, folder: str, out: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Each name's points ordered by time, the last-arrived value winning at a repeated time.
 
     The series are materialized once in the shared folder, written as ``(name,{time=value, ...})``
-    text lines, and returned.
+    text lines to ``out`` (by default a new folder) under Spark's save mode ``mode``, and returned.
     """
     points = read_table(spark, folder, "series_points")
     result = materialize(series.sorted_series_by_key(points, "name", "time", "value", "seq"), "series_last_value_by_time")
-    sink_tuple_text(result, "name", "series", new_folder(spark, "series_last_value_by_time"))
+    sink_tuple_text(result, "name", "series", out or new_folder(spark, "series_last_value_by_time"), mode)
     return result
 
 

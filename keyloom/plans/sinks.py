@@ -1,7 +1,8 @@
 """Jobs that write their results for later jobs and read them back.
 
-Each job writes into a fresh folder under the shared checkpoint folder and
-returns what a later reader sees there.
+Each job writes to the folder ``out``, by default a fresh one under the shared
+checkpoint folder, and returns what a later reader sees there. ``mode`` is Spark's
+save mode: the default refuses a folder that exists, ``overwrite`` replaces what it held.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from keyloom.sources import text as text_io
 from keyloom.sources.workspace import materialize, new_folder
 
 
-def sink_delimited_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-key weight totals written as ``key<TAB>total`` lines (overwrite mode), read back as lines."""
+def sink_delimited_text(spark: SparkSession, folder: str, out: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Per-key weight totals written as ``key<TAB>total`` lines, read back as lines."""
     totals = agg.sum_by_key(read_table(spark, folder, "weights"), "key", "weight", "total")
-    out = new_folder(spark, "weight_totals_text")
-    text_io.sink_delimited_text(totals, out, "\t", mode="overwrite")
+    out = out or new_folder(spark, "weight_totals_text")
+    text_io.sink_delimited_text(totals, out, "\t", mode)
     return text_io.scan_text_lines(spark, out)
 
 
@@ -31,11 +32,11 @@ FROM weights GROUP BY key
 """
 
 
-def sink_tuple_text(spark: SparkSession, folder: str) -> DataFrame:
+def sink_tuple_text(spark: SparkSession, folder: str, out: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Known-location counts per product written as ``(product,count)`` lines, read back."""
     counts = locations.known_locations_per_product(spark, folder)
-    out = new_folder(spark, "known_locations_tuples")
-    text_io.sink_tuple_text(counts, "product_id", "n_locations", out)
+    out = out or new_folder(spark, "known_locations_tuples")
+    text_io.sink_tuple_text(counts, "product_id", "n_locations", out, mode)
     return text_io.scan_text_lines(spark, out)
 
 
@@ -45,11 +46,11 @@ FROM ({locations.KNOWN_LOCATIONS_PER_PRODUCT_SQL})
 """
 
 
-def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
+def sink_parquet(spark: SparkSession, folder: str, out: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Cheapest price per user saved as Parquet and read back unchanged."""
     result = locations.min_price_per_user(spark, folder)
-    out = new_folder(spark, "min_price_per_user")
-    columnar.sink_parquet(result, out)
+    out = out or new_folder(spark, "min_price_per_user")
+    columnar.sink_parquet(result, out, mode)
     return columnar.scan_parquet(spark, out, "user_id string, price double")
 
 
@@ -71,11 +72,11 @@ FROM purchases p LEFT JOIN buyers b ON p.user_id = b.user_id
 """
 
 
-def location_counts_two_phase(spark: SparkSession, folder: str) -> DataFrame:
+def location_counts_two_phase(spark: SparkSession, folder: str, out: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Two chained jobs: distinct (product, location) pairs to a SequenceFile, then counts from that file.
 
     Phase two reads only phase one's file and writes ``product<TAB>count``
-    lines (overwrite mode); the counts are returned.
+    lines to ``out``; the counts are returned.
     """
     purchases, buyers = read_table(spark, folder, "purchases"), read_table(spark, folder, "buyers")
     pairs_path = new_folder(spark, "two_phase_pairs")
@@ -83,7 +84,7 @@ def location_counts_two_phase(spark: SparkSession, folder: str) -> DataFrame:
 
     pairs = sequence.scan_sequence_file(spark, pairs_path, "product_id", "location")
     counts = materialize(pairs.groupBy("product_id").agg(F.count_distinct("location").alias("n_locations")), "two_phase_result")
-    text_io.sink_delimited_text(counts, new_folder(spark, "two_phase_counts"), "\t", mode="overwrite")
+    text_io.sink_delimited_text(counts, out or new_folder(spark, "two_phase_counts"), "\t", mode)
     return counts
 
 

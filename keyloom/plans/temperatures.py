@@ -58,13 +58,13 @@ SELECT station, year, month, day, temperature, year || month AS year_month FROM
 """
 
 
-def monthly_sorted_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_sorted_temperatures(spark: SparkSession, folder: str, out: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Secondary-sort job: each month's temperatures ascending, written as ``key<TAB>list`` lines.
 
     The result is materialized once in the shared folder, written as text, and returned.
     """
     result = materialize(sorted_temperatures(_readings(spark, folder)), "monthly_sorted_temperatures")
-    sink_delimited_text(result, new_folder(spark, "monthly_sorted_temperatures"))
+    sink_delimited_text(result, out or new_folder(spark, "monthly_sorted_temperatures"), mode=mode)
     return result
 
 

@@ -187,11 +187,18 @@ SELECT word, neighbor, n, CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY word) AS
 """
 
 
-def relative_frequency(spark: SparkSession, folder: str, window: int = 2) -> DataFrame:
-    """Share of each word's neighbours (inclusive frame) that is each other word; also written as text."""
+def relative_frequency(
+    spark: SparkSession, folder: str, window: int = 2, out: str | None = None, mode: str = "errorifexists", partitions: int = 0
+) -> DataFrame:
+    """Share of each word's neighbours (inclusive frame) that is each other word; also written as text.
+
+    The lines go to ``out``, by default a new folder, under Spark's save mode ``mode``.
+    With ``partitions`` the lines of text are first dealt over that many, which pays where
+    the table is one file.
+    """
     _check_window(window)
-    result = materialize(pairs.relative_frequency(raw_pair_counts(_passages(spark, folder), window)), "relative_frequency")
-    write_frequencies(result, new_folder(spark, "relative_frequency_text"))
+    result = materialize(pairs.relative_frequency(raw_pair_counts(_passages(spark, folder), window, partitions=partitions or None)), "relative_frequency")
+    write_frequencies(result, out or new_folder(spark, "relative_frequency_text"), mode)
     return result
 
 
@@ -240,9 +247,9 @@ def relative_frequency_clean_half_open(
 RELATIVE_FREQUENCY_CLEAN_HALF_OPEN_SQL = _clean_sql("least(pos + 2, len(tok) - 1)")
 
 
-def word_top_neighbors(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
-    """Each word's three most frequent neighbours with their relative frequencies."""
-    return top_neighbors(raw_pair_counts(_passages(spark, folder)), k)
+def word_top_neighbors(spark: SparkSession, folder: str, k: int = 3, partitions: int = 0) -> DataFrame:
+    """Each word's ``k`` most frequent neighbours with their relative frequencies; ``partitions`` deals out the text first."""
+    return top_neighbors(raw_pair_counts(_passages(spark, folder), partitions=partitions or None), k)
 
 
 WORD_TOP_NEIGHBORS_SQL = f"""
