@@ -2,10 +2,10 @@
 
 A suffix matters here only through its first ``depth`` bytes, so a suffix array
 lists suffix starts in the order of a fingerprint of those bytes: two suffixes
-that agree so far are neighbours. `IndexFamily` keeps a few such arrays. A new batch
-of text gets its own array, which is scanned against the existing ones for
-matches; arrays of about equal size merge into one, so that their number stays
-logarithmic in what the index holds.
+that agree so far are neighbours. `IndexFamily` keeps a few such arrays with their
+text. A new batch of text gets its own array, which is merged in a scan with each
+existing one; where fingerprints meet, the bytes are compared. Arrays of about equal
+size merge into one, so that their number stays logarithmic in what the index holds.
 
 Spark runs one family per partition of the suffixes. A suffix belongs to the
 partition of its anchor, the 32-byte string in its first ``depth`` bytes with the
@@ -19,10 +19,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,12 +93,39 @@ def anchors(texts: list[bytes], depth: int, prints: Fingerprints) -> tuple[np.nd
     return keys[at[np.concatenate([[0], cuts])]] * np.uint64(BASE), starts[np.concatenate([[0], cuts])], starts[np.concatenate([cuts - 1, [len(at) - 1]])]
 
 
+@dataclass
+class SuffixArray:
+    """Text with the starts of distinct suffixes in it, in the order of their ``prints``."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    prints: np.ndarray
+
+    def same(self, own: np.ndarray, other: SuffixArray, theirs: np.ndarray, depth: int) -> np.ndarray:
+        """Whether the suffixes at places ``own`` agree with those of ``other`` in all ``depth`` bytes."""
+        found = np.empty(len(own), bool)
+        here, there = (sliding_window_view(x.data, depth) for x in (self, other))
+        for k in range(0, len(own), 1 << 14):  # a few megabytes at a time
+            part = slice(k, k + (1 << 14))
+            found[part] = (here[self.starts[own[part]]] == there[other.starts[theirs[part]]]).all(axis=1)
+        return found
+
+    def merged(self, other: SuffixArray) -> SuffixArray:
+        prints = np.concatenate([self.prints, other.prints])
+        order = np.argsort(prints, kind="stable")
+        return SuffixArray(np.concatenate([self.data, other.data]), np.concatenate([self.starts, other.starts + len(self.data)])[order], prints[order])
+
+
 class IndexFamily:
-    """Suffix arrays of geometrically growing sizes over all text added so far."""
+    """Suffix arrays of geometrically growing sizes over all text added so far.
+
+    Fingerprints only order the suffixes and lead to candidates; bytes decide. So
+    ``bits``, the length of the fingerprints, does not change what is found.
+    """
 
-    def __init__(self, depth: int):
-        self.depth, self.prints = depth, Fingerprints()
-        self.levels: list[np.ndarray] = []
+    def __init__(self, depth: int, bits: int = 64):
+        self.depth, self.prints, self.shift = depth, Fingerprints(), np.uint64(64 - bits)
+        self.levels: list[SuffixArray] = []
 
     def add(self, passages: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Adds a batch. Returns, for each suffix of each passage with ``depth``
@@ -108,26 +137,57 @@ class IndexFamily:
         starts = first + np.arange(len(first))
         if not len(starts):
             return starts, np.empty(0, bool)
-        suffix = self.prints.of(data, self.depth)[starts]
-        array = np.argsort(suffix, kind="stable")
-        ordered = suffix[array]
-        new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-        distinct = ordered[new]
-        known = np.zeros(len(distinct), dtype=bool)
+        prints = self.prints.of(data, self.depth)[starts] >> self.shift
+        order = np.argsort(prints, kind="stable")
+        batch = SuffixArray(data, starts[order], prints[order])
+        new = self._first_places(batch)
         for level in self.levels:
-            at = np.minimum(np.searchsorted(level, distinct), len(level) - 1)
-            known |= level[at] == distinct
-        earlier = np.empty(len(starts), dtype=bool)
-        earlier[array] = ~new | known[np.cumsum(new) - 1]
-        self._keep(distinct[~known])
+            new = new[~self._known(level, batch, new)]
+        earlier = np.ones(len(starts), dtype=bool)
+        earlier[order[new]] = False
+        if len(new):
+            self._keep(self._only(batch, new, np.repeat(np.arange(len(sizes)), counts)[order[new]], sizes))
         return starts, earlier
 
-    def _keep(self, level: np.ndarray) -> None:
-        while self.levels and len(self.levels[-1]) <= 2 * len(level):
-            level = np.concatenate([self.levels.pop(), level])
-            level.sort(kind="stable")
-        if len(level):
-            self.levels.append(level)
+    def _first_places(self, batch: SuffixArray) -> np.ndarray:
+        """Places in the array of each different suffix where it comes first in the text."""
+        firsts, left = [], np.arange(len(batch.prints))
+        while len(left):  # once, unless fingerprints of different suffixes are equal
+            opens = np.concatenate([[True], np.diff(batch.prints[left]) != 0])
+            leader = left[opens][np.cumsum(opens) - 1]
+            firsts.append(left[opens])
+            others = np.flatnonzero(~opens)
+            left = left[others[~batch.same(left[others], batch, leader[others], self.depth)]]
+        return np.sort(np.concatenate(firsts))
+
+    def _known(self, level: SuffixArray, batch: SuffixArray, places: np.ndarray) -> np.ndarray:
+        """Which of the batch's suffixes at ``places`` the level has, by merging both arrays.
+
+        In the merged order a suffix follows the level's suffixes with its fingerprint.
+        """
+        both = np.concatenate([level.prints, batch.prints[places]])
+        order = np.argsort(both, kind="stable")  # a merge, as both parts are in order
+        from_level = order < len(level.prints)
+        at = np.cumsum(from_level)[~from_level] - 1
+        found, open_ = np.zeros(len(places), bool), np.arange(len(places))
+        while len(open_ := open_[(at[open_] >= 0) & (level.prints[at[open_]] == batch.prints[places[open_]])]):
+            same = batch.same(places[open_], level, at[open_], self.depth)
+            found[open_[same]] = True
+            open_ = open_[~same]
+            at[open_] -= 1
+        return found
+
+    def _only(self, batch: SuffixArray, places: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> SuffixArray:
+        """The suffixes at ``places``, with the text of their passages only."""
+        used = np.zeros(len(sizes), bool)
+        used[owners] = True
+        gone = np.cumsum(np.where(used, 0, sizes))[owners]
+        return SuffixArray(batch.data[np.repeat(used, sizes)], batch.starts[places] - gone, batch.prints[places])
+
+    def _keep(self, level: SuffixArray) -> None:
+        while self.levels and len(self.levels[-1].starts) <= 2 * len(level.starts):
+            level = self.levels.pop().merged(level)
+        self.levels.append(level)
 
 
 def groups_of(texts: list[bytes], size: int = 1 << 20) -> Iterator[slice]:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pytest
 import xxhash
 
 from corpus_rows import frame, odd_texts, words
@@ -122,14 +123,18 @@ def test_repeats_match_brute_force(odd_docs, no_docs):
     assert repeat_removal.remove_repeats(no_docs).count() == 0
 
 
-def test_index_levels_stay_few():
-    family, seen = repeat_removal.IndexFamily(50), set()
+@pytest.mark.parametrize("bits", [64, 16, 3])
+def test_index_finds_what_came_earlier_whatever_the_fingerprints(bits):
+    family, seen = repeat_removal.IndexFamily(50, bits), set()
     for k in range(64):
-        text = words(k % 50, 60).encode()
-        starts, earlier = family.add([text])
-        suffixes = [text[s : s + 50] for s in starts.tolist()]
-        for suffix, known in zip(suffixes, earlier.tolist()):
+        texts = [words(k % 50, 30).encode(), words(k // 2, 25).encode() * 2, b"short"]
+        starts, earlier = family.add(texts)
+        joined = b"".join(texts)
+        for start, known in zip(starts.tolist(), earlier.tolist()):
+            suffix = joined[start : start + 50]
             assert known == (suffix in seen)
             seen.add(suffix)
-    assert len(family.levels) <= 8
-    assert sum(map(len, family.levels)) == len(seen)
+    assert len(family.levels) <= 9
+    assert sum(len(level.starts) for level in family.levels) == len(seen)
+    held = {level.data[s : s + 50].tobytes() for level in family.levels for s in level.starts.tolist()}
+    assert held == seen
