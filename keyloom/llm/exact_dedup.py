@@ -80,9 +80,9 @@ def exact_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     slots = _slots(rows.count(), max_filter_bytes)
     flagged = flag_possible_copies(rows, repeated_slots(rows, slots), slots, "digest", "maybe")
     shuffled = flagged.where("maybe")
-    groups = shuffled.groupBy("digest").agg(F.count("*").alias("group_size"), F.max(F.struct("n", (-F.col("id")).alias("neg"))).alias("best"))
+    groups = shuffled.groupBy("digest").agg(F.count("*").alias("group_size"), F.min(F.struct(-F.col("n"), F.col("id").isNull(), "id")).alias("best"))
     groups = materialize(groups, "groups")  # stored, so that the join below may split a large group
-    compared = shuffled.join(groups, "digest").select("id", (-F.col("best.neg")).alias("keep_id"), "group_size", "digest")
+    compared = shuffled.join(groups, "digest").select("id", F.col("best.id").alias("keep_id"), "group_size", "digest")
     alone = flagged.where("not maybe").select("id", F.col("id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), "digest")
     both = compared.unionByName(alone)
     return both.select(F.col("id").alias(id_col), "keep_id", "group_size", F.expr("id <=> keep_id").alias("kept"), F.col("digest").alias("text_sha256"))

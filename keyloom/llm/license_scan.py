@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -107,12 +108,16 @@ def find_notices(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 split = text.as_py().encode("utf-8", "surrogatepass").translate(PLAIN).split()
                 words, found = b" %b " % b" ".join(split), []
                 for n in known:
-                    exact = places(words, n.phrase) if n.phrase in PHRASES else []
+                    exact = set(places(words, n.phrase)) if n.phrase in PHRASES else set()
                     found += [(n.label, at, at + len(n.phrase) + 1, 0, 1.0, True) for at in exact]
                     if n.edits or n.phrase not in PHRASES:
                         found += [(n.label, a - 1, b, e, 1 - e / len(n.phrase), False) for a, b, e in n.find(words) if a - 1 not in exact]
                 counts.append(len(split))
-                spans.append([dict(zip(("label", "word", "n_words", "edits", "score", "exact"), (s[0], words.count(b" ", 0, s[1]), words.count(b" ", s[1], s[2]), *s[3:]))) for s in sorted(found, key=lambda s: s[1:3])])
+                found.sort(key=lambda s: s[1:3])
+                blanks = np.flatnonzero(np.frombuffer(words, np.uint8) == 32) if found else np.empty(0, np.int64)
+                first, end = (np.searchsorted(blanks, [s[k] for s in found]) for k in (1, 2))
+                rows = zip((s[0] for s in found), first.tolist(), (end - first).tolist(), *zip(*(s[3:] for s in found)))
+                spans.append([dict(zip(("label", "word", "n_words", "edits", "score", "exact"), r)) for r in rows])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(spans, pa.list_(SPAN))], names=["id", "n_words", "spans"])
 
     rows = df.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))

@@ -4,8 +4,9 @@ Fingerprints that differ in at most ``max_bits`` of 64 bits differ in at most as
 many of their 8 bytes, so two linked fingerprints share the value of at least
 ``8 - max_bits`` byte positions. The inverted index lists fingerprints under the
 values they have at small groups of positions, chosen so that any such shared
-positions contain a whole group. Within a list, pairs are tallied by the number
-of positional bytes they share; those that reach the guaranteed minimum are
+positions contain a whole group. A long list is split by the value at one position
+more, which linked fingerprints share too. Within a list, pairs are tallied by the
+number of positional bytes they share; those that reach the guaranteed minimum are
 verified bit by bit.
 """
 
@@ -88,7 +89,8 @@ def _forest(bits: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         at = queue.pop()
         differ = bits[left] ^ bits[at]
         shared = (differ.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
-        close = (shared >= 8 - max_bits) & (np.bitwise_count(differ) <= max_bits)
+        close = shared >= 8 - max_bits
+        close[close] = np.bitwise_count(differ[close]) <= max_bits
         found = left[close]
         links += [(at, k) for k in found.tolist()]
         queue += found.tolist()
@@ -96,16 +98,34 @@ def _forest(bits: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     return links
 
 
-def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
+def _split_long(index: DataFrame, groups: list[tuple[int, ...]], max_list: int) -> DataFrame:
+    """``index`` with each list of over ``max_list`` fingerprints split by one more byte position.
+
+    A fingerprint of such a list goes to one list for each position that the group lacks.
+    """
+    long = materialize(index.groupBy("key").count().where(F.col("count") > max_list).select(F.col("key").alias("long")), "long-lists")
+    others = F.array(*[F.array(*[F.lit(p) for p in range(8) if p not in g]) for g in groups])
+    byte = lambda p: F.expr("shiftright(bits, 8 * p)").bitwiseAND(F.lit(255))
+    marked = index.join(long, F.col("key") == F.col("long"), "left").withColumn("more", F.when(F.col("long").isNotNull(), F.get(others, F.shiftright("key", 40).cast("int"))))
+    whole = marked.where("long is null").select("bits", "key")
+    parts = marked.where("long is not null").select("bits", "key", F.explode("more").alias("p"))
+    return whole.unionByName(parts.select("bits", F.xxhash64("key", "p", byte("p")).alias("key")))
+
+
+def near_links(prints: DataFrame, max_bits: int = 4, max_list: int = 20_000) -> DataFrame:
     """Links ``(a, b)`` between distinct fingerprints ``bits`` of ``prints``.
 
     The links connect exactly the fingerprints that a chain of pairs at
     ``max_bits`` or fewer differing bits connects; of a dense group only a
-    spanning tree is returned. ``max_bits`` is at most 7.
+    spanning tree is returned. ``max_bits`` is at most 7. Lists of over ``max_list``
+    fingerprints are split where linked ones share another position.
     """
+    groups = position_groups(8 - max_bits)
     byte = lambda p: F.shiftright("bits", 8 * p).bitwiseAND(F.lit(255))
-    keys = [sum((byte(p) * F.lit(1 << 8 * k) for k, p in enumerate(g)), F.lit(n << 40)) for n, g in enumerate(position_groups(8 - max_bits))]
+    keys = [sum((byte(p) * F.lit(1 << 8 * k) for k, p in enumerate(g)), F.lit(n << 40)) for n, g in enumerate(groups)]
     index = prints.select("bits", F.explode(F.array(*keys)).alias("key"))
+    if len(groups[0]) < 8 - max_bits:
+        index = _split_long(index, groups, max_list)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = (np.empty(0, np.int64), np.empty(0, np.int64))

@@ -11,15 +11,14 @@ Everything runs as DataFrame expressions; null is a source of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.llm.corpus import WORD, read_corpus, whole_text
 from keyloom.sources.workspace import materialize
 
-# A prime above every block number in reach, so that multiplying by it permutes
-# the numbers below any smaller modulus.
-STRIDE = 2_305_843_009_213_693_951
+# Rounds of the permutation; about six for each doubling of the number of blocks mix it well.
+ROUNDS = 120
 
 # Parts in which each source's documents are laid out, so that a large source
 # is numbered by many tasks.
@@ -67,6 +66,22 @@ def lay_out(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     return placed.select("id", "source_no", "part", "part_row", "size", (F.col("start") + F.col("offset")).alias("start"), "source_size", "target")
 
 
+def permuted(number: str, size: str, *key: Column | str) -> Column:
+    """``number``, one of 0 to ``size`` - 1, under a pseudorandom permutation that ``key`` selects.
+
+    In each round the numbers form pairs with one sum modulo ``size``, and a keyed
+    hash of the pair decides whether its two numbers change places.
+    """
+    keyed = F.struct(F.col(number).alias("at"), F.col(size).alias("size"), F.xxhash64(*key).alias("key"))
+    own = F.transform(F.array(keyed), lambda k: F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), k["at"], lambda at, r: _swapped(at, k["size"], F.xxhash64(k["key"], r))))
+    return own[0]
+
+
+def _swapped(at: Column, size: Column, key: Column) -> Column:
+    partner = F.pmod(F.pmod(key, size) - at, size)
+    return F.when(F.xxhash64(key, F.greatest(at, partner)) % 2 == 0, partner).otherwise(at)
+
+
 def draw_slots(placed: DataFrame, block_words: int, slots_per_shard: int, seed: int) -> DataFrame:
     """The mix: ``(source_no, pass_no, block, slot_words, shard, position)``, one row per slot.
 
@@ -85,14 +100,11 @@ def draw_slots(placed: DataFrame, block_words: int, slots_per_shard: int, seed:
         .repartition("source_no", "pass_no", "run")
         .withColumn("slot", F.explode(F.expr("sequence(run * 10000, least(slots, (run + 1) * 10000) - 1)")))
     )
-    shift = F.pmod(F.xxhash64(F.lit(seed), "source_no", "pass_no"), F.greatest("whole", F.lit(1)))
-    step = F.lit(STRIDE) % F.greatest("whole", F.lit(1))
-    moved = ((F.col("slot").cast("decimal(19,0)") * step.cast("decimal(19,0)") + shift) % F.greatest("whole", F.lit(1))).cast("long")
     draw = F.xxhash64(F.lit(seed), "source_no", "pass_no", "slot", F.lit("shard"))
     return slots.select(
         "source_no",
         "pass_no",
-        F.when(F.col("slot") < F.col("whole"), moved).otherwise(F.col("whole")).alias("block"),
+        F.when(F.col("slot") < F.col("whole"), permuted("slot", "whole", F.lit(seed), "source_no", "pass_no")).otherwise(F.col("whole")).alias("block"),
         F.least(F.lit(block_words), F.expr(f"wanted - slot * {block_words}")).alias("slot_words"),
         F.pmod(draw, "shards").alias("shard"),
         draw.alias("position"),

@@ -30,6 +30,12 @@ def test_exact_copies_match_brute_force(odd_docs):
     assert Counter(map(tuple, exact_dedup.exact_copies(odd_docs).collect())) == expected
 
 
+def test_exact_copies_take_ids_of_any_type(spark):
+    docs = spark.createDataFrame([("b", "x y"), ("a", "x y"), (None, "xy  "), ("c", "z")], "doc_id string, text string")
+    found = {(r.doc_id, r.keep_id, r.kept) for r in exact_dedup.exact_copies(docs.union(docs.where("doc_id <> 'c'"))).collect()}
+    assert found == {("a", None, False), ("b", None, False), (None, None, True), ("c", "c", True)}
+
+
 def test_drop_exact_copies_keeps_one_whole_row(odd_docs, no_docs):
     kept = exact_dedup.drop_exact_copies(odd_docs)
     texts = [BLANK.sub("", r.text or "") for r in kept.collect()]
@@ -74,7 +80,8 @@ def test_near_copies_match_brute_force(odd_docs, no_docs):
     assert simhash_dedup.near_copies(no_docs).count() == 0
 
 
-def test_links_find_chains_and_dense_groups(spark):
+@pytest.mark.parametrize("max_list", [1, 20, 20_000])
+def test_links_find_chains_and_dense_groups(spark, max_list):
     pick, prints = random.Random(5), []
     for _ in range(60):  # chains whose ends are far apart
         at = pick.getrandbits(64)
@@ -85,7 +92,7 @@ def test_links_find_chains_and_dense_groups(spark):
     dense = pick.getrandbits(64)
     prints = list(dict.fromkeys(prints + [dense ^ (1 << a) ^ (1 << b) for a, b in combinations(range(24), 2)]))
     rows = spark.createDataFrame([(p - (1 << 64) if p >> 63 else p,) for p in prints], "bits bigint")
-    links = simhash_dedup.near_links(rows.repartition(4)).distinct().collect()
+    links = simhash_dedup.near_links(rows.repartition(4), max_list=max_list).distinct().collect()
     assert all(((r.a ^ r.b) % (1 << 64)).bit_count() <= 4 for r in links)
     root = {p: p for p in prints}
     for r in links:

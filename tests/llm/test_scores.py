@@ -102,6 +102,21 @@ def test_licenses_exact_and_with_errors(spark, odd_docs, no_docs):
     assert license_scan.find_notices(no_docs).count() == 0
 
 
+def brute_places(text: str) -> tuple[int, list[tuple[int, str]]]:
+    """The number of words and every place of a base phrase, word for word."""
+    split = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in text))
+    phrases = [(p.split(), label) for p, label in license_scan.PHRASES.items()]
+    return len(split), sorted((k, label) for k in range(len(split)) for p, label in phrases if split[k : k + len(p)] == p)
+
+
+def test_base_places_match_brute_force(spark):
+    pick = random.Random(8)
+    parts = "apache license licence mit cc by CC-BY GNU general public é MIT,License x9 apache\tlicense".split(" ")
+    texts = {k: " ".join(pick.choice(parts) for _ in range(pick.randrange(60))) for k in range(300)} | {900: "apache license " * 20_000}
+    found = {r.id: (r.n_words, sorted((s.word, s.label) for s in r.spans if s.exact)) for r in license_scan.find_notices(frame(spark, list(texts.items()))).collect()}
+    assert found == {k: brute_places(t) for k, t in texts.items()}
+
+
 def test_seeds_find_every_notice_within_the_bound():
     pick, notice = random.Random(3), license_scan.Notice("mozilla public license", "mpl", per_edit=7)
     for _ in range(300):
@@ -133,6 +148,18 @@ def test_mix_meets_targets_and_limits(spark, odd_docs, no_docs):
     assert source_mixing.lay_out(odd_docs).count() == odd_docs.count()
 
 
+def test_blocks_are_permuted(spark):
+    sizes = spark.createDataFrame([(n,) for n in (1, 2, 10, 50, 99, 1000)], "size bigint").withColumn("slot", F.explode(F.expr("sequence(0L, size - 1)")))
+    moved = {}
+    for r in sizes.select("size", "slot", source_mixing.permuted("slot", "size", F.lit(3), "size").alias("block")).orderBy("size", "slot").collect():
+        moved.setdefault(r["size"], []).append(r.block)
+    for n, blocks in moved.items():
+        assert sorted(blocks) == list(range(n))
+        if n > 2:
+            steps = Counter((b - a) % n for a, b in zip(blocks, blocks[1:]))
+            assert max(steps.values()) < max(4, n // 5)
+
+
 def test_targets_reshare_what_a_source_cannot_take(spark):
     sizes = {"a": 1000, "b": 10, "c": 5, "é": 300, None: 0}
     parts = spark.createDataFrame([(s, n) for s, n in sizes.items()], "source string, words bigint")
