@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.operators.aggregates import sum_by_key
+from keyloom.sources.workspace import materialize
 
 
 def _check_n(n: int) -> None:
@@ -92,3 +93,19 @@ def secondary_sort(
     # monotonically_increasing_id packs (partition index << 33) + row index.
     row_in_part = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
     return sorted_df.withColumn(part, pid.cast("int")).withColumn(pos, row_in_part)
+
+
+def running_totals(df: DataFrame, order_by: Sequence[Column], value: str) -> DataFrame:
+    """``df`` with each row's ``position`` in the whole order, from 1, and the sum ``so_far`` of ``value`` before it.
+
+    Rows are dealt out by ranges of the order. One row per range adds up what the
+    ranges before it hold, so no task sees all rows. ``order_by`` orders them totally.
+    """
+    dealt = materialize(df.repartitionByRange(*order_by).withColumn("__range", F.spark_partition_id()), "ranges")
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = dealt.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"), F.sum(value).alias("__sum"))
+    ranges = ranges.select("__range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("__n", "__sum")])
+    within = Window.partitionBy("__range").orderBy(*order_by)
+    before = F.coalesce(F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = dealt.withColumn("__row", F.row_number().over(within)).withColumn("__before", before).join(ranges, "__range")
+    return placed.select(*df.columns, (F.col("__row") + F.col("__n")).alias("position"), (F.col("__before") + F.col("__sum")).alias("so_far"))

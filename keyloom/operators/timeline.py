@@ -125,3 +125,27 @@ def regular_grid(points: DataFrame, key: str, time: str, value: str, order_by: s
     line = (F.col("v") * (F.col("next.t") - F.col("g")) + F.col("next.v") * (F.col("g") - F.col("t"))) / span
     filled = F.col("g") != F.col("t")
     return grid.select(key, F.col("g").cast(points.schema[time].dataType).alias(time), F.when(filled, line).otherwise(F.col("v")).alias(value), filled.alias("is_filled"))
+
+
+def overlaps(left: DataFrame, right: DataFrame, key: str, cell: timedelta) -> DataFrame:
+    """All pairs of a ``left`` and a ``right`` row with one ``key`` whose times overlap, each pair once.
+
+    Both sides have ``start`` and ``stop``, timestamps without zone. The stop is not part
+    of a row's time, unless it is also the start. Rows meet in spans of ``cell``, so that
+    a key with very many rows spreads over tasks, and a pair counts in the span where the
+    later of the two starts. Rows without key, start or stop meet nobody. The result
+    has ``key``, ``start`` and ``stop`` of the overlap, and the other columns of both.
+    """
+    span = F.lit(micros(cell))
+
+    def spread(df: DataFrame, side: str) -> DataFrame:
+        rest = [c for c in df.columns if c not in (key, "start", "stop")]
+        rows = df.where(F.col(key).isNotNull() & (F.col("start") <= F.col("stop")))
+        times = F.struct("start", "stop", F.greatest("stop", F.expr("start + INTERVAL '0.000001' SECOND")).alias("end"), F.floor(clock_micros("start") / span).alias("first"))
+        cells = F.sequence(F.floor(clock_micros("start") / span), F.floor(clock_micros("stop") / span))
+        return rows.select(key, *rest, times.alias(f"__{side}"), F.explode(cells).alias("__cell"))
+
+    pairs = spread(left, "a").join(spread(right, "b"), [key, "__cell"]).where(F.col("__cell") == F.greatest("__a.first", "__b.first"))
+    start, stop = F.greatest("__a.start", "__b.start"), F.least("__a.stop", "__b.stop")
+    found = pairs.where(start < F.least("__a.end", "__b.end"))
+    return found.select(key, start.alias("start"), stop.alias("stop"), *[c for c in found.columns if c != key and not c.startswith("__")])

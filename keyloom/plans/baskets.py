@@ -1,10 +1,11 @@
-"""Products that the same buyers tend to buy."""
+"""Products by what buyers spend on them, and products that the same buyers tend to buy."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.operators.ordering import running_totals
 from keyloom.sources.tables import read_table
 from keyloom.sources.workspace import materialize
 
@@ -54,3 +55,38 @@ SELECT a AS product_id, b AS also_bought, pair.n AS n_buyers, pair.n / p.n AS co
 FROM pair JOIN product p ON p.product_id = a JOIN product q ON q.product_id = b, total
 WHERE 1000 * pair.n >= buyers
 """
+
+
+def abc_classes(purchases: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    """Products by falling spend, in class A up to ``a_share`` of all spend, then B up to ``b_share``, then C.
+
+    A product's class depends on the share of the products before it. Spend is in cents
+    and takes rows with a quantity and a finite price above zero.
+    """
+    counts = (F.col("quantity") > 0) & (F.col("price") > 0) & (F.col("price") < float("inf"))
+    cents = F.when(counts, F.col("quantity") * F.round(F.round("price", 2) * 100).cast("long")).otherwise(0)
+    spend = purchases.groupBy("product_id").agg(F.sum(cents).alias("spend_cents"))
+    placed = running_totals(spend, [F.col("spend_cents").desc(), F.col("product_id")], "spend_cents")
+    total = placed.agg(F.sum("spend_cents")).first()[0] or 0
+    before = F.col("so_far") / total if total else F.lit(1.0)
+    share = (F.col("so_far") + F.col("spend_cents")) / total if total else F.lit(None).cast("double")
+    label = F.when(F.col("spend_cents") == 0, "C").when(before < a_share, "A").when(before < b_share, "B").otherwise("C")
+    return placed.select("product_id", "spend_cents", "position", share.alias("cumulative_share"), label.alias("abc_class"))
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's spend, its place among all and its class."""
+    return abc_classes(read_table(spark, folder, "purchases"))
+
+
+PRODUCT_ABC_CLASSES_SQL = """
+WITH p AS (
+  SELECT product_id, CAST(sum(CASE WHEN quantity > 0 AND price > 0 AND isfinite(price) THEN quantity * CAST(round(price * 100) AS BIGINT) ELSE 0 END) AS BIGINT) AS spend_cents
+  FROM purchases GROUP BY 1),
+r AS (
+  SELECT *, row_number() OVER w AS position, sum(spend_cents) OVER w AS running, sum(spend_cents) OVER () AS total
+  FROM p WINDOW w AS (ORDER BY spend_cents DESC, product_id))
+SELECT product_id, spend_cents, position, CAST(running / total AS DOUBLE) AS cumulative_share,
+       CASE WHEN spend_cents = 0 THEN 'C' WHEN (running - spend_cents) / total < 0.8 THEN 'A' WHEN (running - spend_cents) / total < 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM r
+"""

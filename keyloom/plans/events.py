@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators import timeline
+from keyloom.plans.tables import location_stays
 from keyloom.sources.tables import read_table
 
 STEPS = ("signup", "view", "click", "purchase")
@@ -76,3 +77,32 @@ reached AS (
   UNION ALL SELECT user_id, 2 FROM two UNION ALL SELECT user_id, 3 FROM three UNION ALL SELECT user_id, 4 FROM four)
 SELECT user_id, CAST(max(k) AS INTEGER) AS steps_done FROM reached GROUP BY user_id
 """
+
+
+def session_locations(spark: SparkSession, folder: str, gap_hours: float = 4.0) -> DataFrame:
+    """Every user session with each location where the user lived during it, and from when to when.
+
+    A session of one event counts as that moment. Sessions before a buyer's first
+    recorded location have no row.
+    """
+    active = user_sessions(spark, folder, gap_hours).select(buyer_key().alias("buyer"), "user_id", F.col("started_at").alias("start"), F.col("ended_at").alias("stop"), F.col("started_at").alias("session"))
+    stays = location_stays(read_table(spark, folder, "buyers"))
+    last = active.agg(F.max("stop") + F.expr("INTERVAL 1 DAY")).first()[0]
+    until = F.coalesce("valid_to", F.greatest(F.lit(last).cast("timestamp_ntz"), "valid_from"))
+    lived = stays.select(F.col("user_id").alias("buyer"), F.col("valid_from").alias("start"), until.alias("stop"), "location")
+    found = timeline.overlaps(active, lived, "buyer", timedelta(days=30))
+    return found.select("user_id", "session", "location", F.col("start").alias("lived_from"), F.col("stop").alias("lived_to"))
+
+
+SESSION_LOCATIONS_SQL = f"""
+WITH dated AS (SELECT user_id, recorded_at, max(location) AS location FROM buyers GROUP BY 1, 2),
+marked AS (
+  SELECT *, lag(location) OVER w AS before, row_number() OVER w AS n FROM dated WINDOW w AS (PARTITION BY user_id ORDER BY recorded_at)),
+stays AS (
+  SELECT user_id AS buyer, location, recorded_at AS f, coalesce(lead(recorded_at) OVER (PARTITION BY user_id ORDER BY recorded_at), TIMESTAMP '9999-01-01') AS t
+  FROM marked WHERE n = 1 OR location IS DISTINCT FROM before),
+s AS (SELECT 'u' || lpad(CAST(user_id AS VARCHAR), 10, '0') AS buyer, * FROM ({USER_SESSIONS_SQL}))
+SELECT s.user_id, started_at AS session, location, greatest(started_at, f) AS lived_from, least(ended_at, t) AS lived_to
+FROM s JOIN stays ON s.buyer = stays.buyer
+WHERE f < t AND CASE WHEN started_at = ended_at THEN started_at >= f AND started_at < t ELSE started_at < t AND f < ended_at END
+"""

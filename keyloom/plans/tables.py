@@ -81,3 +81,50 @@ moved AS (
 SELECT user_id, location, recorded_at AS valid_from, lead(recorded_at) OVER (PARTITION BY user_id ORDER BY recorded_at) AS valid_to
 FROM moved WHERE n = 1 OR location IS DISTINCT FROM before
 """
+
+
+def location_residents(buyers: DataFrame, default: str = "UNKNOWN") -> DataFrame:
+    """``(month, location, residents, moved_in, moved_out)`` for every month in which a location had any.
+
+    Moves are counted per month and location first; the months between two moves
+    of a location follow from them.
+    """
+    dated = buyers.groupBy("user_id", "recorded_at").agg(F.max(F.struct("location")).alias("at"))
+    stays = location_stays(dated.select("user_id", F.coalesce("at.location", F.lit(default)).alias("location"), "recorded_at"))
+    month = lambda c: (F.year(c) * 12 + F.month(c) - 1).alias("month")
+    one, none = F.lit(1).alias("moved_in"), F.lit(0).alias("moved_in")
+    moves = stays.select("location", month("valid_from"), one, F.lit(0).alias("moved_out")).unionByName(
+        stays.where("valid_to is not null").select("location", month("valid_to"), none, F.lit(1).alias("moved_out"))
+    )
+    moves = moves.groupBy("location", "month").agg(F.sum("moved_in").alias("moved_in"), F.sum("moved_out").alias("moved_out"))
+    last = buyers.agg(month(F.max("recorded_at"))).first()[0] or 0
+    by_month = Window.partitionBy("location").orderBy("month")
+    counted = moves.withColumn("residents", F.sum(F.col("moved_in") - F.col("moved_out")).over(by_month))
+    until = F.coalesce(F.lead("month").over(by_month) - 1, F.lit(last))
+    every = counted.withColumn("until", until).withColumn("at", F.explode(F.sequence("month", "until")))
+    moved = [F.when(F.col("at") == F.col("month"), F.col(c)).otherwise(0).alias(c) for c in ("moved_in", "moved_out")]
+    name = F.format_string("%04d-%02d", F.expr("at div 12"), F.col("at") % 12 + 1).alias("month")
+    return every.select(name, "location", "residents", *moved).where("residents > 0 or moved_in > 0 or moved_out > 0")
+
+
+def monthly_location_residents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many buyers lived in each location at the end of each month, and how many came and left."""
+    return location_residents(read_table(spark, folder, "buyers"))
+
+
+MONTHLY_LOCATION_RESIDENTS_SQL = """
+WITH dated AS (
+  SELECT user_id, recorded_at, coalesce(max(location), 'UNKNOWN') AS location FROM buyers GROUP BY 1, 2),
+m AS (
+  SELECT *, lag(location) OVER w AS before, lead(location) OVER w AS after, lead(recorded_at) OVER w AS until
+  FROM dated WINDOW w AS (PARTITION BY user_id ORDER BY recorded_at)),
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(recorded_at)), date_trunc('month', max(recorded_at)), INTERVAL 1 MONTH)) AS month FROM buyers),
+counts AS (
+  SELECT month, location,
+         count(*) FILTER (recorded_at < month + INTERVAL 1 MONTH AND (until IS NULL OR until >= month + INTERVAL 1 MONTH)) AS residents,
+         count(*) FILTER (date_trunc('month', recorded_at) = month AND before IS DISTINCT FROM location) AS moved_in,
+         count(*) FILTER (date_trunc('month', until) = month AND after <> location) AS moved_out
+  FROM months, m GROUP BY 1, 2)
+SELECT strftime(month, '%Y-%m') AS month, location, residents, moved_in, moved_out FROM counts WHERE residents + moved_in + moved_out > 0
+"""

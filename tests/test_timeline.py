@@ -98,3 +98,19 @@ def test_grid_is_the_same_for_every_cell_size(spark):
         assert found == expected
     with pytest.raises(ValueError):
         timeline.regular_grid(points, "name", "time", "value", "seq", 0)
+
+
+def test_overlaps_find_each_pair_once(spark):
+    pick, sides = random.Random(5), []
+    for _ in range(2):
+        rows = [(pick.choice([1, 1, 1, 2, None]), START + timedelta(hours=pick.randrange(200)), pick.choice([0, 1, 5, 90]), k) for k in range(80)]
+        sides.append([(u, a, a + timedelta(hours=n), k) for u, a, n, k in rows] + [(1, None, START, 900), (1, START, START - timedelta(hours=1), 901)])
+    left, right = (spark.createDataFrame(rows, f"user int, start timestamp_ntz, stop timestamp_ntz, {name} int") for rows, name in zip(sides, "xy"))
+    tick = timedelta(microseconds=1)
+    expected = Counter(
+        (u, max(a, c), min(b, d), k, n)
+        for u, a, b, k in sides[0] for v, c, d, n in sides[1]
+        if u == v is not None and a and c and a <= b and c <= d and max(a, c) < min(max(b, a + tick), max(d, c + tick))
+    )
+    for cell in (timedelta(hours=1), timedelta(days=300)):
+        assert Counter(map(tuple, timeline.overlaps(left, right, "user", cell).collect())) == expected
