@@ -1,8 +1,8 @@
-"""Products by what buyers spend on them, and products that the same buyers tend to buy."""
+"""Products by what buyers spend on them, products that the same buyers tend to buy, and what to recommend to each buyer."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.operators.ordering import running_totals
@@ -10,6 +10,16 @@ from keyloom.sources.tables import read_table
 from keyloom.sources.workspace import materialize
 
 
+def _common_products(purchases: DataFrame, one_in: int) -> tuple[DataFrame, DataFrame, int]:
+    """Each buyer's distinct products, the products that one in ``one_in`` buyers has with their ``n`` buyers, and the number of all buyers."""
+    if not isinstance(one_in, int) or one_in < 1:
+        raise ValueError(f"one_in must be a positive integer, got {one_in!r}")
+    baskets = materialize(purchases.where("user_id is not null").select("user_id", "product_id").distinct(), "baskets")
+    buyers = baskets.agg(F.count_distinct("user_id")).first()[0]
+    counts = baskets.where("product_id is not null").groupBy("product_id").agg(F.count("*").alias("n"))
+    return baskets, materialize(counts.where(F.col("n") * one_in >= buyers), "products"), buyers
+
+
 def bought_together(purchases: DataFrame, one_in: int = 1000) -> DataFrame:
     """Ordered product pairs that at least one in ``one_in`` buyers has, with confidence and lift.
 
@@ -20,12 +30,8 @@ def bought_together(purchases: DataFrame, one_in: int = 1000) -> DataFrame:
     buyers there are, and that bounds the pairs of the largest basket too. Pairs are
     counted inside each task before they are shuffled.
     """
-    if not isinstance(one_in, int) or one_in < 1:
-        raise ValueError(f"one_in must be a positive integer, got {one_in!r}")
-    baskets = materialize(purchases.where("user_id is not null").select("user_id", "product_id").distinct(), "baskets")
-    buyers = baskets.agg(F.count_distinct("user_id")).first()[0]
+    baskets, products, buyers = _common_products(purchases, one_in)
     often = F.col("n") * one_in >= buyers
-    products = materialize(baskets.where("product_id is not null").groupBy("product_id").agg(F.count("*").alias("n")).where(often), "products")
     left = baskets.join(products.select("product_id"), "product_id", "left_semi").select("user_id", F.col("product_id").alias("a"))
     right = left.select("user_id", F.col("a").alias("b"))
     pairs = left.join(right, "user_id").where("a < b").groupBy("a", "b").agg(F.count("*").alias("n")).where(often)
@@ -57,6 +63,87 @@ WHERE 1000 * pair.n >= buyers
 """
 
 
+def _count_strips(together: DataFrame, products: DataFrame, size: int, width: int) -> DataFrame:
+    """The square table of pair counts in strips of ``width`` columns: ``(strip, counts, buyers)``.
+
+    ``counts`` holds an array for each place; the entry of a product with itself is so
+    low that no sum with it gets above zero. ``buyers`` are those of the strip's products.
+    """
+    every = products.select("place", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("other"))
+    floor = every.withColumn("n", F.when(F.col("place") == F.col("other"), -(1 << 62)).otherwise(0).cast("long"))
+    cells = together.unionByName(floor).groupBy("place", "other").agg(F.sum("n").alias("n"))
+    strip = F.floor(F.col("other") / width).alias("strip")
+    lines = cells.groupBy(strip, "place").agg(F.sort_array(F.collect_list(F.struct("other", "n")))["n"].alias("line"))
+    strips = lines.groupBy("strip").agg(F.sort_array(F.collect_list(F.struct("place", "line")))["line"].alias("counts"))
+    own = products.withColumnRenamed("place", "other")
+    return strips.join(own.groupBy(strip).agg(F.sort_array(F.collect_list(F.struct("other", "n")))["n"].alias("buyers")), "strip")
+
+
+def recommendations(purchases: DataFrame, n: int = 5, one_in: int = 1000, cells: int = 1 << 22, block: int = 1000) -> DataFrame:
+    """For each buyer the ``n`` best products that they have not bought, ranked from 1.
+
+    A product's score is the mean, over its buyers, of the number of products that
+    their basket shares with this one; equal scores go by product id. Buyers for
+    whom no product scores above zero have no row. Products that fewer than one in
+    ``one_in`` buyers has are left out of all baskets.
+
+    The score adds up how often each product of the basket was bought together with
+    the candidate, so baskets are never compared with each other. The counts form a
+    square table over the common products, of which there are at most ``one_in``
+    times the mean basket size. Blocks of about ``block`` baskets meet it in strips of
+    at most ``cells`` numbers and keep ``n`` products a buyer, so no row for each
+    buyer and candidate is ever shuffled.
+    """
+    if not isinstance(n, int) or n < 1:
+        raise ValueError(f"n must be a positive integer, got {n!r}")
+    baskets, products, buyers = _common_products(purchases, one_in)
+    order = F.row_number().over(Window.orderBy("product_id")) - 1
+    products = materialize(products.select("product_id", "n", order.alias("place")), "places")
+    placed = baskets.join(products, "product_id").select("user_id", "place")
+    other = placed.select("user_id", F.col("place").alias("other"))
+    together = placed.join(other, "user_id").where("place <> other").groupBy("place", "other").agg(F.count("*").alias("n"))
+    size = products.count()
+    width = max(cells // max(size, 1), 1)
+    strips = materialize(_count_strips(together, products, size, width), "strips")
+
+    n_blocks = buyers // block + 1
+    items = placed.groupBy("user_id").agg(F.collect_list("place").alias("items"))
+    number = F.pmod(F.xxhash64("user_id"), F.lit(n_blocks)).alias("block")
+    blocks = items.repartition(n_blocks, number).groupBy(number).agg(F.collect_list(F.struct("user_id", "items")).alias("baskets"))
+    met = blocks.select("baskets", F.explode(F.sequence(F.lit(0), F.lit(max(size - 1, 0) // width))).alias("strip")).join(strips, "strip")
+
+    def best(items: Column) -> Column:
+        """The strip's ``n`` best products for a basket: structs of the negated score and the place."""
+        none = F.array_repeat(F.lit(0).cast("long"), F.size("buyers"))
+        shared = F.aggregate(items, none, lambda so_far, place: F.zip_with(so_far, F.get("counts", place), lambda a, b: a + b))
+        scored = F.transform(shared, lambda total, k: F.struct((-total / F.get("buyers", k)).alias("low"), (F.col("strip") * width + k).cast("int").alias("place")))
+        return F.slice(F.sort_array(F.filter(scored, lambda s: s["low"] < 0)), 1, n)
+
+    found = met.select(F.inline(F.transform("baskets", lambda b: F.struct(b["user_id"].alias("user_id"), best(b["items"]).alias("best")))))
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("low", "place"))
+    ranked = found.select("user_id", F.inline("best")).withColumn("rank", rank).where(F.col("rank") <= n)
+    return ranked.join(products, "place").select("user_id", "rank", "product_id", (-F.col("low")).alias("score"))
+
+
+def product_recommendations(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The ``n`` products to recommend to each buyer, by what buyers of similar baskets have."""
+    return recommendations(read_table(spark, folder, "purchases"), n)
+
+
+PRODUCT_RECOMMENDATIONS_SQL = """
+WITH basket AS (SELECT DISTINCT user_id, product_id FROM purchases WHERE user_id IS NOT NULL),
+product AS (SELECT product_id, count(*) AS n FROM basket GROUP BY 1 HAVING 1000 * count(*) >= (SELECT count(DISTINCT user_id) FROM basket)),
+common AS (SELECT * FROM basket SEMI JOIN product USING (product_id)),
+pair AS (
+  SELECT x.product_id AS a, y.product_id AS b, count(*) AS n
+  FROM common x JOIN common y ON x.user_id = y.user_id AND x.product_id <> y.product_id GROUP BY 1, 2),
+total AS (SELECT user_id, b AS product_id, sum(pair.n) AS shared FROM common JOIN pair ON a = common.product_id GROUP BY 1, 2),
+scored AS (SELECT user_id, product_id, shared / n AS score FROM total ANTI JOIN common USING (user_id, product_id) JOIN product USING (product_id))
+SELECT user_id, CAST(row_number() OVER w AS INTEGER) AS rank, product_id, score
+FROM scored WINDOW w AS (PARTITION BY user_id ORDER BY score DESC, product_id) QUALIFY rank <= 5
+"""
+
+
 def abc_classes(purchases: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
     """Products by falling spend, in class A up to ``a_share`` of all spend, then B up to ``b_share``, then C.
 
