@@ -109,7 +109,8 @@ def recommendations(purchases: DataFrame, n: int = 5, one_in: int = 1000, cells:
     n_blocks = buyers // block + 1
     items = placed.groupBy("user_id").agg(F.collect_list("place").alias("items"))
     number = F.pmod(F.xxhash64("user_id"), F.lit(n_blocks)).alias("block")
-    blocks = items.repartition(n_blocks, number).groupBy(number).agg(F.collect_list(F.struct("user_id", "items")).alias("baskets"))
+    # A stated number of partitions keeps Spark from joining these small but costly blocks into one task.
+    blocks = items.select("*", number).repartition(n_blocks, "block").groupBy("block").agg(F.collect_list(F.struct("user_id", "items")).alias("baskets"))
     met = blocks.select("baskets", F.explode(F.sequence(F.lit(0), F.lit(max(size - 1, 0) // width))).alias("strip")).join(strips, "strip")
 
     def best(items: Column) -> Column:
