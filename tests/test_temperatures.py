@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from keyloom.plans import temperatures
 
 READINGS = [
@@ -27,3 +33,16 @@ def test_numeric_order_nulls_and_unpadded_months(spark):
     assert got == {"20013": "9,9,10,100", "200103": "5"}
     extremes = {r.year_month: (r.min_temp, r.max_temp, r.n) for r in temperatures.temperature_extremes(readings(spark, rows)).collect()}
     assert extremes == {"20013": (9, 100, 4), "200103": (5, 5, 1)}
+
+
+def test_secondary_sort_writes_one_sorted_file_per_partition(spark, small):
+    rows = temperatures.readings_secondary_sort(spark, small, 5)
+    files = defaultdict(set)
+    for part, name in rows.select("part", F.input_file_name()).distinct().collect():
+        files[part].add(name)
+    assert len(rows.inputFiles()) == len(files) > 1
+    for part, names in files.items():
+        assert len(names) == 1
+        held = pq.read_table(urlparse(names.pop()).path, columns=["part", "pos"])
+        assert set(held["part"].to_pylist()) == {part}
+        assert held["pos"].to_pylist() == list(range(len(held)))
