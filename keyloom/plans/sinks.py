@@ -57,11 +57,14 @@ def sink_parquet(spark: SparkSession, folder: str, out: str | None = None, mode:
 SINK_PARQUET_SQL = locations.MIN_PRICE_PER_USER_SQL
 
 
-def sink_sequence_file(spark: SparkSession, folder: str) -> DataFrame:
-    """(product, location-or-UNKNOWN) pairs of every purchase written as a SequenceFile, read back."""
+def sink_sequence_file(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """(product, location-or-UNKNOWN) pairs of every purchase written as a SequenceFile, read back.
+
+    SequenceFiles have no save mode: a folder that exists is always refused.
+    """
     purchases, buyers = read_table(spark, folder, "purchases"), read_table(spark, folder, "buyers")
     pairs = locations.attach_locations(purchases.select("product_id", "user_id"), buyers)
-    out = new_folder(spark, "product_location_pairs")
+    out = out or new_folder(spark, "product_location_pairs")
     sequence.sink_sequence_file(pairs, "product_id", "location", out)
     return sequence.scan_sequence_file(spark, out, "product_id", "location")
 

@@ -14,6 +14,7 @@ from keyloom.functions.parse import year_month_key as year_month
 from keyloom.operators import aggregates as agg
 from keyloom.operators.ordering import secondary_sort
 from keyloom.operators.shifts import level_shifts
+from keyloom.sources.columnar import scan_parquet, sink_parquet
 from keyloom.sources.tables import read_table
 from keyloom.sources.text import sink_delimited_text
 from keyloom.sources.workspace import materialize, new_folder
@@ -87,7 +88,9 @@ FROM readings WHERE temperature IS NOT NULL GROUP BY year || month
 """
 
 
-def readings_secondary_sort(spark: SparkSession, folder: str, partitions: int = 3) -> DataFrame:
+def readings_secondary_sort(
+    spark: SparkSession, folder: str, partitions: int = 3, out: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """Readings partitioned by ``year-month`` and sorted inside each partition, written one file per partition.
 
     Within a partition rows run by year-month descending, then temperature
@@ -99,9 +102,9 @@ def readings_secondary_sort(spark: SparkSession, folder: str, partitions: int =
     keyed = with_year_month(_readings(spark, folder), "-").select("year_month", "temperature")
     order = [F.col("year_month").desc(), F.col("temperature").desc_nulls_last()]
     placed = secondary_sort(keyed, ["year_month"], order, partitions)
-    out = new_folder(spark, "readings_secondary_sort")
-    placed.write.parquet(out)
-    return spark.read.schema("year_month string, temperature int, part int, pos bigint").parquet(out)
+    out = out or new_folder(spark, "readings_secondary_sort")
+    sink_parquet(placed, out, mode)
+    return scan_parquet(spark, out, "year_month string, temperature int, part int, pos bigint")
 
 
 def approx_monthly_median_temperature(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:

@@ -6,6 +6,8 @@ from collections import defaultdict
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from keyloom.plans import temperatures
@@ -35,8 +37,12 @@ def test_numeric_order_nulls_and_unpadded_months(spark):
     assert extremes == {"20013": (9, 100, 4), "200103": (5, 5, 1)}
 
 
-def test_secondary_sort_writes_one_sorted_file_per_partition(spark, small):
-    rows = temperatures.readings_secondary_sort(spark, small, 5)
+def test_secondary_sort_writes_one_sorted_file_per_partition(spark, small, odd, tmp_path):
+    out = str(tmp_path / "out")
+    temperatures.readings_secondary_sort(spark, odd, 2, out)
+    with pytest.raises(AnalysisException):  # nothing is replaced unless the caller asks for it
+        temperatures.readings_secondary_sort(spark, small, 5, out)
+    rows = temperatures.readings_secondary_sort(spark, small, 5, out, "overwrite")
     files = defaultdict(set)
     for part, name in rows.select("part", F.input_file_name()).distinct().collect():
         files[part].add(name)
