@@ -105,6 +105,8 @@ def recommendations(purchases: DataFrame, n: int = 5, one_in: int = 1000, cells:
     size = products.count()
     width = max(cells // max(size, 1), 1)
     strips = materialize(_count_strips(together, products, size, width), "strips")
+    if size * size <= 4 * cells:
+        strips = F.broadcast(strips)  # A shuffled join would gather all blocks at the few strips.
 
     n_blocks = buyers // block + 1
     items = placed.groupBy("user_id").agg(F.collect_list("place").alias("items"))
