@@ -35,6 +35,15 @@ def test_recommendations_equal_a_comparison_of_all_baskets(spark):
         assert found == compared(rows, n, one_in)
 
 
+def test_many_blocks_are_ranked_without_a_further_shuffle(spark):
+    pick = random.Random(5)
+    rows = [(f"u{pick.randrange(90)}", f"p{min(pick.randrange(30), pick.randrange(30))}") for _ in range(500)]
+    found = recommendations(spark.createDataFrame(rows, "user_id string, product_id string"), 4, block=20)
+    assert sorted(map(tuple, found.collect())) == compared(rows, 4, 1000)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "Window" not in plan
+
+
 def test_recommendations_of_nobody(spark):
     purchases = spark.createDataFrame([(None, "p")], "user_id string, product_id string")
     assert recommendations(purchases).collect() == recommendations(purchases.limit(0)).collect() == []
