@@ -130,44 +130,83 @@ class PieceCounter:
     past the end, that prefix's last token, the bytes since, and how many tokens
     it has less. Two tokens may stand side by side when their joined bytes encode
     to just these two, and exactly one token fits at each prefix's end.
+
+    Bytes since a prefix are a node in the tree of all tokens' bytes. Nodes and
+    states are multiples of 256, so that adding a byte gives a key for the next one.
     """
 
     def __init__(self, pairs: BytePairs, max_states: int = 100_000):
-        special = set(pairs.special.values())
-        self.pairs, self.max_states = pairs, max_states
-        self.tokens = {s: i for i, s in pairs.strings.items() if i not in special}
-        self.begun = {s[:k] for s in self.tokens for k in range(1, len(s))}
-        self.fits = Remembered(self._fits, 200_000)
+        self.pairs, self.merges, self.max_states = pairs, pairs.merges, max_states
+        self.made, self.in_order = {token: (-1, -1, -1) for token in pairs.first}, True
+        for (left, right), (rank, token) in self.merges.items():
+            if token not in self.made:  # Where several merges give a token, its own bytes lead to the first.
+                self.in_order = self.in_order and left in self.made and right in self.made and self._apart(left, right, rank)
+                self.made[token] = rank, left, right
+        self.nodes, self.ends, self.inner = {}, {}, set()
+        for token in self.made:
+            node = 0
+            for byte in pairs.strings[token]:
+                self.inner.add(node)
+                node = self.nodes.setdefault(node + byte, (len(self.nodes) + 1) * 256)
+            self.ends[node] = token
         self._reset()
 
     def _reset(self) -> None:
-        self.numbers, self.contents, self.next = {}, [], []
-        self._number(((b"", -1, 0),))
+        self.numbers, self.contents, self.moves = {}, [], {}
+        self._number(((0, -1, 0),))
 
     def _number(self, content: tuple) -> int:
-        if content not in self.numbers:
-            self.numbers[content] = len(self.contents)
+        number = self.numbers.setdefault(content, len(self.contents) * 256)
+        if number == len(self.contents) * 256:
             self.contents.append(content)
-            self.next.append({})
-        return self.numbers[content]
-
-    def _fits(self, two: tuple[int, int]) -> bool:
-        left, right = two
-        return left < 0 or self.pairs.merge(self.pairs.strings[left] + self.pairs.strings[right]) == [left, right]
+        return number
+
+    def _fits(self, last: int, token: int) -> bool:
+        """Whether ``token`` may follow ``last``, or begin a piece where that is -1."""
+        if self.in_order:
+            return last < 0 or self._apart(last, token)
+        both = [t for t in (last, token) if t >= 0]
+        return self.pairs.merge(b"".join(map(self.pairs.strings.__getitem__, both))) == both
+
+    def _apart(self, left: int, right: int, before: float = float("inf")) -> bool:
+        """Whether no merge of rank below ``before`` crosses the border between two tokens.
+
+        Takes back the merges that made the two, the latest first, and looks at each
+        step whether the parts at the border would have been merged earlier. Holds
+        where every token is made before the merges that use it.
+        """
+        merges, made = self.merges, self.made
+        while True:
+            if (left, right) in merges and merges[left, right][0] < before:
+                return False
+            (rank, _, end), (other, start, _) = made[left], made[right]
+            if rank > other:
+                left, before = end, rank
+            elif other >= 0:
+                right, before = start, other + 1  # among equal ranks the border comes before what is right of it
+            else:
+                return True
 
     def _compile(self, state: int, byte: int) -> tuple[int, int]:
-        grown = [(since + bytes((byte,)), last, less) for since, last, less in self.contents[state]]
-        token, change = next((self.tokens[s], less + 1) for s, last, less in grown if s in self.tokens and self.fits[last, self.tokens[s]])
-        content = tuple((s, last, less - change) for s, last, less in grown if s in self.begun)
-        self.next[state][byte] = move = self._number((*content, (b"", token, 0))), change
+        nodes, ends, inner, token, grown = self.nodes, self.ends, self.inner, None, []
+        for since, last, less in self.contents[state >> 8]:
+            node = nodes.get(since + byte)
+            if node is None:
+                continue
+            if token is None and node in ends and self._fits(last, ends[node]):
+                token, change = ends[node], less + 1
+            if node in inner:
+                grown.append((node, last, less))
+        content = (*[(node, last, less - change) for node, last, less in grown], (0, token, 0))
+        self.moves[state + byte] = move = self._number(content), change
         return move
 
     def count(self, piece: bytes) -> int:
         if len(self.contents) > self.max_states:
             self._reset()
-        state, total, moves = 0, 0, self.next
+        state, total, moves = 0, 0, self.moves
         for byte in piece:
-            state, change = moves[state].get(byte) or self._compile(state, byte)
+            state, change = moves.get(state + byte) or self._compile(state, byte)
             total += change
         return total
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import random
 
 import pytest
@@ -35,6 +36,33 @@ def test_tokens_match_the_library(library):
     assert counter.count(texts) == list(map(len, expected))
 
 
+def test_new_pieces_are_counted_without_merging(library, monkeypatch):
+    with open(bpe.default_vocabulary(), encoding="utf-8") as file:
+        counter = token_counts.TokenCounter(file.read())
+    monkeypatch.setattr(counter.pairs, "merge", None)
+    texts = random_texts(500)
+    assert counter.count(texts) == [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_counts_equal_merging_for_merges_in_any_order():
+    pick, orders = random.Random(6), set()
+    for _ in range(60):
+        vocab, merges, tokens = {c: i for i, c in enumerate(bpe.byte_letters())}, [], list("abc")
+        for _ in range(pick.choice((4, 8, 25))):
+            two = pick.choices(tokens, k=2)
+            if two not in merges and len("".join(two)) < 9:
+                merges.append(two)
+                tokens.append("".join(two))
+                vocab.setdefault(tokens[-1], len(vocab))
+        model = {"type": "BPE", "vocab": vocab, "merges": merges, "dropout": None}
+        pairs = bpe.BytePairs(json.dumps({"model": model, "pre_tokenizer": {"type": "ByteLevel"}, "normalizer": None, "added_tokens": []}))
+        counter = token_counts.PieceCounter(pairs)
+        orders.add(counter.in_order)
+        pieces = ["".join(pick.choices("abc", k=pick.randrange(1, 14))).encode() for _ in range(200)]
+        assert list(map(counter.count, pieces)) == [len(pairs.merge(p)) for p in pieces]
+    assert orders == {False, True}
+
+
 def test_other_vocabularies_are_refused():
     with open(bpe.default_vocabulary("word_bpe_49k.json"), encoding="utf-8") as file, pytest.raises(ValueError):
         bpe.BytePairs(file.read())
