@@ -13,7 +13,7 @@ from keyloom.sources.tables import SCHEMAS
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in SCHEMAS:
+    for name in (*SCHEMAS, "conversations"):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
