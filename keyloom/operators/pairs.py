Count word pairs of a stream in one order only

Symptom: relative_frequency_stream shuffled 749 MB to keep the word pairs of a 17 MB table of lines current.
Evidence: every pair was shuffled, counted and kept in the state store in both orders of its words, although both always have the same count. Reading the current counts shuffled both orders again.
Fix: only pairs with word <= neighbor are shuffled, counted and kept; their counts are given to the other order afterwards. The changelog still holds both orders, and a stream can go on from its old checkpoint.
Effect: at 1 GB of input CPU 2122 -> 1223 s, shuffle 5.04 -> 3.41 GB, spill 0.03 -> 0.00 GB, read 1.33 -> 1.32 GB, longest task 74 -> 11 s, peak JVM execution memory of a task 403 -> 370 MB; at 6 GB of input CPU 19782 -> 4469 s, shuffle 21.51 -> 11.34 GB, spill 10.36 -> 1.55 GB, read 7.42 -> 6.20 GB, longest task 818 -> 76 s, peak JVM execution memory of a task 1376 -> 705 MB; with hot keys, at 1 GB of input CPU 1911 -> 1256 s, shuffle 5.04 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.32 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 370 MB.

@@ -87,9 +87,27 @@ def word_pairs(df: DataFrame, tokens: str, window: int = 2, half_open: bool = Fa
     return _pairs(df, tokens, window, half_open, (), positions=False)
 
 
-def pair_counts(pairs: DataFrame) -> DataFrame:
-    """Occurrences of each distinct ``(word, neighbor)`` as ``n`` (64-bit)."""
-    return pairs.groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("n"))
+def both_orders(counts: DataFrame) -> DataFrame:
+    """Counts of pairs with ``word <= neighbor``, and the same counts with the two words swapped."""
+    swapped = F.col("__swapped")
+    crossed = counts.select("word", "neighbor", "n", F.explode(F.array(F.lit(False), F.lit(True))).alias("__swapped"))
+    return crossed.where(~swapped | (F.col("word") != F.col("neighbor"))).select(
+        F.when(swapped, F.col("neighbor")).otherwise(F.col("word")).alias("word"),
+        F.when(swapped, F.col("word")).otherwise(F.col("neighbor")).alias("neighbor"),
+        "n",
+    )
+
+
+def pair_counts(pairs: DataFrame, symmetric: bool = False) -> DataFrame:
+    """Occurrences of each distinct ``(word, neighbor)`` as ``n`` (64-bit).
+
+    ``symmetric`` says that every pair occurs as often in one order of its words as in
+    the other, as all pairs of the inclusive frame do. Then only pairs with
+    ``word <= neighbor`` are shuffled and counted, and the other order takes their counts.
+    """
+    counted = pairs.where(F.col("word") <= F.col("neighbor")) if symmetric else pairs
+    counts = counted.groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("n"))
+    return both_orders(counts) if symmetric else counts
 
 
 def word_totals(counts: DataFrame) -> DataFrame:

@@ -32,15 +32,21 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 
 
 def pair_count_updates(lines: DataFrame, window: int = 2, text: str = "text") -> DataFrame:
-    """Running ``(word, neighbor, n)`` counts over a stream of lines (update mode)."""
+    """Running ``(word, neighbor, n)`` counts over a stream of lines (update mode).
+
+    The state holds each pair of words once; updates give its count in both orders.
+    """
     tokens = lines.select(whitespace_tokens(text).alias("tokens"))
-    return pairs.pair_counts(pairs.word_pairs(tokens, "tokens", window))
+    return pairs.pair_counts(pairs.word_pairs(tokens, "tokens", window), symmetric=True)
 
 
 def current_relative_frequency(spark: SparkSession, path: str) -> DataFrame:
-    """Relative frequencies from the current pair counts of a changelog."""
+    """Relative frequencies from the current pair counts of a changelog.
+
+    A pair has the same count in both orders, so the newest one is looked up for one order only.
+    """
     counts = changelog.read_current(spark, path, "word string, neighbor string, n bigint", ["word", "neighbor"])
-    return pairs.relative_frequency(counts)
+    return pairs.relative_frequency(pairs.both_orders(counts.where(F.col("word") <= F.col("neighbor"))))
 
 
 # ---------------------------------------------------------- key totals / top-N

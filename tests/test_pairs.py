@@ -67,6 +67,16 @@ def test_laws_symmetry_and_sum_to_one(spark, small):
     assert c.exceptAll(swapped).count() == 0
 
 
+def test_symmetric_pairs_are_counted_in_one_order(spark):
+    # Made-up lines: a repeated line, a word beside itself, empty pieces, no text.
+    df = lines(spark, ["a b a", "a b a", "b b", "", " x  x", "é e", None]).withColumn("tokens", whitespace_tokens("text"))
+    found = pairs.word_pairs(df, "tokens", 2)
+    expected = sorted(tuple(r) for r in pairs.pair_counts(found).collect())
+    assert sorted(tuple(r) for r in pairs.pair_counts(found, symmetric=True).collect()) == expected
+    one_order = found.where("word <= neighbor")
+    assert sorted(tuple(r) for r in pairs.pair_counts(one_order, symmetric=True).collect()) == expected
+
+
 def test_window_must_be_positive(spark):
     for bad in (0, -2):
         with pytest.raises(ValueError):

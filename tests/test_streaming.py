@@ -8,7 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom.operators import series
+from keyloom.operators import pairs, series
+from keyloom.plans import words
 from keyloom.sources import landing
 from keyloom.sources.workspace import new_folder
 from keyloom.streaming import changelog, jobs
@@ -65,6 +66,23 @@ def test_running_totals_and_top_n(spark):
     assert top == [(1, "a", 9), (2, "b", 9)]
 
 
+def test_pair_counts_stream_keeps_each_pair_once(spark):
+    # Made-up lines: a repeated line, a word beside itself, empty pieces, no text.
+    batches = [["a b a", "b b", None], ["a b a", ""], [" x  x", "b a c"]]
+    root = scratch()
+    src, log, ckpt = (os.path.join(root, p) for p in ("src", "log", "ckpt"))
+    for b, texts in enumerate(batches):
+        arrive(spark.createDataFrame([(t,) for t in texts], "text string"), src, b)
+        updates = jobs.pair_count_updates(spark.readStream.schema("text string").parquet(src))
+        query = changelog.start_changelog(updates, log, ckpt, keys=["word", "neighbor"], snapshot_every=2)
+        query.awaitTermination()
+    counts = words.raw_pair_counts(spark.createDataFrame([(t,) for texts in batches for t in texts], "text string"))
+    kept = changelog.read_current(spark, log, "word string, neighbor string, n bigint", ["word", "neighbor"])
+    assert sorted(kept.collect()) == sorted(counts.collect())
+    assert sorted(jobs.current_relative_frequency(spark, log).collect()) == sorted(pairs.relative_frequency(counts).collect())
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == counts.where("word <= neighbor").count()
+
+
 def test_new_product_locations_stream(spark):
     buyers = spark.createDataFrame([("u1", "GA"), ("u1", "GA"), ("u2", None)], "user_id string, location string")
     schema = "transaction_id string, product_id string, user_id string, quantity int, price double"
