Average late quotes on arrays instead of data frames

Symptom: moving_average_event_time_stream took 4301 CPU seconds a GB, of which over 80% went to Python.
Evidence: each symbol's step in a micro-batch built and sorted several pandas frames, about 8 ms for 55 quotes on average; the averages themselves are a small part of that.
Fix: the step merges, sorts and marks a symbol's quotes as NumPy arrays, and arrival times reach Python as plain numbers. State, averages and corrections are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1108 -> 651 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4488 -> 2510 s, shuffle 1.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 4.60 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1026 -> 765 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
+from keyloom.functions.times import clock_micros
 
-def _rolling(values: pd.Series, history: list[float], period: int) -> tuple[np.ndarray, list[float]]:
+
+def _rolling(values: pd.Series | np.ndarray, history: list[float], period: int) -> tuple[np.ndarray, list[float]]:
     """Means of each value with up to ``period - 1`` predecessors (``history`` first),
     and the last ``period - 1`` values to keep as state. NaN carries into every
     mean that includes it, as in SQL."""
-    seq = np.concatenate([np.array(history, dtype="float64"), values.to_numpy("float64")])
+    seq = np.concatenate([np.array(history, dtype="float64"), np.asarray(values, dtype="float64")])
     total, count = np.zeros(len(seq)), np.zeros(len(seq))
     for back in range(min(period, len(seq))):
         total[back:] += seq[: len(seq) - back]
@@ -89,21 +91,26 @@ def event_time_average_updates(
     """
     if not isinstance(period, int) or period < 1:
         raise ValueError(f"period must be a positive integer, got {period!r}")
-    rows = stream.select(key, event_ms, id_col, value, arrived)
+    rows = stream.select(key, event_ms, id_col, value, clock_micros(arrived).alias(arrived))
     out_schema = StructType([StructField(c, rows.schema[c].dataType) for c in (id_col, key)] + [StructField(name, DoubleType())])
     state_schema = StructType([StructField("times", ArrayType(LongType())), StructField("ids", ArrayType(rows.schema[id_col].dataType)), StructField("values", ArrayType(DoubleType()))])
 
+    # Works on arrays: most keys get few rows, for which pandas frames take far longer than the averages.
     def step(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         new = pd.concat(list(batches), ignore_index=True)
-        times, ids, values = state.get if state.exists else ([], [], [])
-        old = pd.DataFrame({event_ms: list(times), id_col: list(ids), value: list(values)}).astype({c: new[c].dtype for c in (event_ms, id_col, value)})
-        both = pd.concat([old.assign(new=False), new.assign(new=True)], ignore_index=True).sort_values([event_ms, id_col], kind="stable", ignore_index=True)
+        old_times, old_ids, old_values = state.get if state.exists else ([], [], [])
+        new_times, new_ids, new_values, new_arrived = (new[c].to_numpy() for c in (event_ms, id_col, value, arrived))
+        times = np.concatenate([np.array(old_times, dtype="int64"), new_times])
+        ids = np.concatenate([np.array(old_ids, dtype=new_ids.dtype), new_ids])
+        values = np.concatenate([np.array(old_values, dtype="float64"), new_values])
+        order = np.lexsort((ids, times))
         # A new row changes its own average and those of the next period - 1 rows.
-        changed = both["new"].astype(int).rolling(period, min_periods=1).max().astype(bool)
-        means, _ = _rolling(both[value], [], period)
-        open_from = (new[arrived].max() - lateness - pd.Timestamp(0)) // pd.Timedelta(milliseconds=1)
-        keep = both.iloc[max(int((both[event_ms] < open_from).sum()) - (period - 1), 0) :]
-        state.update((keep[event_ms].tolist(), keep[id_col].tolist(), keep[value].tolist()))
-        yield pd.DataFrame({id_col: both[id_col], key: group[0], name: means})[changed]
+        arrivals = np.cumsum(order >= len(old_ids))
+        changed = arrivals > np.concatenate([np.zeros(period, dtype="int64"), arrivals])[: len(order)]
+        means, _ = _rolling(values[order], [], period)
+        open_from = (int(new_arrived.max()) - lateness // timedelta(microseconds=1)) // 1000
+        keep = order[max(int((times < open_from).sum()) - (period - 1), 0) :]
+        state.update((times[keep].tolist(), pd.Series(ids[keep]).tolist(), values[keep].tolist()))
+        yield pd.DataFrame({id_col: ids[order[changed]], key: group[0], name: means[changed]})
 
     return rows.groupBy(key).applyInPandasWithState(step, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout)

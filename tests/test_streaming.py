@@ -171,3 +171,25 @@ def test_event_time_average_is_corrected_by_quotes_in_time(spark):
     got = {r.quote_id: r.moving_avg for r in jobs.current_event_time_average(spark, out).collect()}
     assert got == {1: 1.0, 4: 4.5, 5: 53.5, 2: 51.0, 3: 5.0}
     assert [r.quote_id for r in spark.read.parquet(f"{out}/late").collect()] == [6]
+
+
+def test_event_time_average_equals_batch_across_restarts(spark):
+    # Quotes made up for this test: shuffled times, some of them equal, a missing symbol, one quote sent twice.
+    from datetime import datetime, timedelta
+
+    schema = "quote_id bigint, symbol string, quote_time string, price double, arrived_at timestamp_ntz"
+    start = datetime(2024, 1, 2)
+    rows = [(i, ["a", "b", None][i * i % 3], start + timedelta(minutes=5 * i - i * 53 % 300), i * 37 % 17 / 4, start + timedelta(minutes=5 * i, microseconds=1)) for i in range(200)]
+    quotes = spark.createDataFrame([(i, s, str(t), p, at) for i, s, t, p, at in rows], schema)
+    twice = spark.createDataFrame([(900, "c", str(start), 2.0, start)] * 2 + [(901, "c", str(start), 5.0, start)], schema)
+    src, out, ckpt = (new_folder(spark, f"shuffled-{p}") for p in ("src", "out", "ckpt"))
+    for n, (lo, hi) in enumerate([(0, 3), (3, 120), (120, 200)]):
+        batch = quotes.where(f"quote_id >= {lo} and quote_id < {hi}")
+        (batch.unionByName(twice) if n == 1 else batch).coalesce(1).write.parquet(f"{src}/arrival={n}")
+        for query in jobs.start_event_time_average(spark.readStream.schema(schema).parquet(src), out, ckpt, period=4):
+            query.awaitTermination()
+    got = {r.quote_id: r.moving_avg for r in jobs.current_event_time_average(spark, out).where("quote_id < 900").collect()}
+    batch = series.moving_average(quotes, "symbol", ["quote_time", "quote_id"], "price", 4)
+    assert got == pytest.approx({r.quote_id: r.moving_avg for r in batch.collect()})
+    log = spark.read.parquet(f"{out}/averages/log").where("symbol = 'c'")
+    assert sorted((r.quote_id, r.moving_avg) for r in log.collect()) == [(900, 2.0), (900, 2.0), (901, 3.0)]
