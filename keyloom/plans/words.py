Count word pairs of a table in one order only

Symptom: relative_frequency shuffled 490 MB for a 17 MB table of lines and read 780 MB of it back.
Evidence: the largest shuffle, 289 MB, held every word pair in both orders although both have the same count, and it is read twice, once for the counts and once for the totals of the words.
Fix: pairs of the inclusive frame are shuffled and counted with word <= neighbor only; the other order takes their counts after the shuffle. The half-open frame, where the orders differ, is counted as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 778 -> 597 s, shuffle 3.06 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 772 -> 403 MB; at 6 GB of input CPU 3921 -> 2115 s, shuffle 9.40 -> 7.48 GB, spill 6.62 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 139 -> 62 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 768 -> 570 s, shuffle 3.06 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 772 -> 403 MB.

@@ -61,7 +61,7 @@ def raw_pair_counts(lines: DataFrame, window: int = 2, half_open: bool = False,
     """``(word, neighbor, n)`` over raw tokens of every line, first dealt over ``partitions`` if given."""
     _check_window(window)
     tokens = raw_tokens(spread(lines.select(text), partitions), text).select("tokens")
-    return pairs.pair_counts(pairs.word_pairs(tokens, "tokens", window, half_open))
+    return pairs.pair_counts(pairs.word_pairs(tokens, "tokens", window, half_open), symmetric=not half_open)
 
 
 def clean_pair_counts(lines: DataFrame, window: int = 2, half_open: bool = False, text: str = "text", partitions: int | None = None) -> DataFrame:

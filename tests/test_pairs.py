@@ -77,6 +77,30 @@ def test_symmetric_pairs_are_counted_in_one_order(spark):
     assert sorted(tuple(r) for r in pairs.pair_counts(one_order, symmetric=True).collect()) == expected
 
 
+def shuffled_rows(df) -> int:
+    """Rows written to shuffles while ``df`` runs; adaptive execution must be off."""
+
+    def written(node) -> int:
+        rows = node.metrics().get("shuffleRecordsWritten")
+        below = node.children()
+        return (rows.get().value() if rows.isDefined() else 0) + sum(written(below.apply(i)) for i in range(below.size()))
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan())
+
+
+def test_each_pair_of_the_inclusive_frame_is_shuffled_once(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = lines(spark, ["a b c a", "b b"])
+        # ab, ac, bb and bc; the half-open frame differs by order: ab, ac, ba, bb, bc, ca and cb.
+        assert shuffled_rows(words.raw_pair_counts(df)) == 4
+        assert shuffled_rows(words.raw_pair_counts(df, half_open=True)) == 7
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_window_must_be_positive(spark):
     for bad in (0, -2):
         with pytest.raises(ValueError):
